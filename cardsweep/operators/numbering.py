@@ -36,24 +36,25 @@ def assign_row_ids(df: DataFrame, order_by: Sequence[Column], partition_by: Sequ
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mono"), _POSITION_BITS))
     stats = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
+    stats = stats.select(F.col("_part").alias("_s_part"), *[F.col(g).alias(f"_s_{i}") for i, g in enumerate(groups)],
+                         "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     stats = broadcast_if_small(stats)
-    cond = tagged["_part"] == stats["_part"]
-    for g in groups:
-        cond = cond & tagged[g].eqNullSafe(stats[g])
+    cond = F.col("_part") == F.col("_s_part")
+    for i, g in enumerate(groups):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_s_{i}"))
     numbered = tagged.join(stats, cond, "inner").withColumn(
         id_col, (F.lit(start) + F.col("_before") + F.col("_mono") - F.col("_first")).cast("long"))
-    return numbered.select(*[tagged[c] for c in df.columns], F.col(id_col))
+    return numbered.select(*df.columns, id_col)
 
 
 def paginate(df: DataFrame, group: str, order_by: Sequence[Column], page_size: int,
-             page_col: str = "page_name", null_name: str = "null") -> DataFrame:
-    """Page names per group: rows numbered by ``order_by``; page = ceil(number / page_size).
+             within: Sequence[str] = (), page_col: str = "page_name", null_name: str = "null") -> DataFrame:
+    """Page names per ``group`` value (within each ``within`` group): rows numbered by ``order_by``.
 
-    Page 1 is named after the group (``null_name`` for NULL), later ones get
-    ``_2``, ``_3``...
+    page = ceil(number / page_size).  Page 1 is named after the group value
+    (``null_name`` for NULL), later ones get ``_2``, ``_3``...
     """
-    numbered = assign_row_ids(df, order_by, [group], id_col="_seq")
+    numbered = assign_row_ids(df, order_by, [*within, group], id_col="_seq")
     page = F.floor((F.col("_seq") + page_size - 1) / page_size).cast("long")
     base = F.coalesce(F.col(group), F.lit(null_name))
     name = F.when(page == 1, base).otherwise(F.concat(base, F.lit("_"), page.cast("string")))
