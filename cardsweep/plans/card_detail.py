@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cardsweep.config import DEFAULT_CONFIG, DEFAULT_RUN_DATE, CloseConfig
 from cardsweep.functions.periods import ReportPeriod, key_month, key_year, reporting_period
 from cardsweep.functions.text import format_date, parse_long, prefix_before
-from cardsweep.operators.numbering import assign_row_ids, paginate
-from cardsweep.operators.relational import broadcast_if_small, latest_row
+from cardsweep.operators.numbering import number_by_key, paginate
+from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.operators.reporting import page_counts
 from cardsweep.plans.program_sheet import dimension_keys
 from cardsweep.session import output_root
@@ -42,17 +42,23 @@ def client_currency(program_clients: DataFrame) -> DataFrame:
             .select("client_id", "currency"))
 
 
-def latest_profiles(profiles: DataFrame, proxies: DataFrame | None = None) -> DataFrame:
+def latest_profiles(profiles: DataFrame, proxies: DataFrame | None = None,
+                    columns: tuple = ("header_id", *PROFILE_FIELDS, "changed_at")) -> DataFrame:
     """Newest loaded profile (greatest record_id) per proxy, whatever date it describes.
 
-    With ``proxies``, profiles are first cut to those cards by a semi join,
-    so only the month's cards reach the aggregate.
+    Two steps keep the wide rows out of any sort: a hash aggregate finds the
+    greatest record_id per proxy over two narrow columns, then a semi join on
+    (proxy, record_id) keeps exactly those rows (record_id is unique).  With
+    ``proxies`` the narrow side is first cut to those cards, so when the
+    month's cards are few the id table is small enough to broadcast and the
+    wide profile rows are filtered where they are read.
     """
     p = profiles.where(F.col("proxy_number").isNotNull())
+    narrow = p.select("proxy_number", "record_id")
     if proxies is not None:
-        p = p.join(proxies, p["proxy_number"] == proxies["card_proxy"], "left_semi")
-    return latest_row(p.select("proxy_number", "record_id", "header_id", *PROFILE_FIELDS, "changed_at"),
-                      ["proxy_number"], ["record_id"])
+        narrow = narrow.join(proxies, narrow["proxy_number"] == proxies["card_proxy"], "left_semi")
+    newest = narrow.groupBy("proxy_number").agg(F.max("record_id").alias("record_id"))
+    return p.select("proxy_number", "record_id", *columns).join(newest, ["proxy_number", "record_id"], "left_semi")
 
 
 def cards_with_currency(t: Tables, month_key: int | None) -> DataFrame:
@@ -67,7 +73,7 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
     """Card detail rows with page names; pages are numbered within each month and currency."""
     cards = cards_with_currency(t, month_key)
     proxies = cards.select("card_proxy").distinct() if month_key is not None else None
-    prof = latest_profiles(t["profile_records"], proxies).select(
+    prof = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS).select(
         "proxy_number", *[F.col(src).alias(dst) for src, dst in zip(PROFILE_FIELDS, REGISTERED)])
     rows = cards.join(prof, cards["card_proxy"] == prof["proxy_number"], "left").select(
         "month_year", "row_id", "client_id", "client_name", "account_ending", "card_proxy",
@@ -76,7 +82,7 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
         prefix_before(F.col("address3")).alias("order_id"),
         F.lit(None).cast("string").alias("program"), F.lit(None).cast("string").alias("location"),
         *PROFILE_FIELDS, "client_key", "client_unique_id", "comment", "payment_ref", *REGISTERED)
-    return paginate(rows, "currency", [F.col("row_id").asc()], config.page_size, within=["month_year"])
+    return paginate(rows, "currency", "row_id", config.page_size, within=["month_year"])
 
 
 def build_card_detail_report(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -95,7 +101,7 @@ def card_detail_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_page_manifest(t: Tables, period: ReportPeriod, page_size: int) -> DataFrame:
     cards = cards_with_currency(t, period.key).select("row_id", "currency")
-    pages = paginate(cards, "currency", [F.col("row_id").asc()], page_size)
+    pages = paginate(cards, "currency", "row_id", page_size)
     return page_counts(pages)
 
 
@@ -146,8 +152,8 @@ def latest_card_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def number_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive sequence over all expired-card rows: calendar month, then row id."""
     cards = Tables(spark, source_dir)["card_expirations"].select("row_id", "month_year")
-    order = [key_year(F.col("month_year")).asc(), key_month(F.col("month_year")).asc(), F.col("row_id").asc()]
-    return assign_row_ids(cards, order, id_col="seq")
+    months = [key_year(F.col("month_year")), key_month(F.col("month_year"))]
+    return number_by_key(cards, "row_id", leading=months, id_col="seq")
 
 
 def approx_distinct_cards(spark: SparkSession, source_dir: str) -> DataFrame:

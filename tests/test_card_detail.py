@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cardsweep.operators.numbering import assign_row_ids, paginate
+from cardsweep.operators.numbering import assign_row_ids, number_by_key, paginate
 from cardsweep.plans import card_detail
 from tests.helpers import assert_same_rows
 
@@ -52,14 +52,18 @@ def test_export_pages_files_follow_layout(spark, sf001, out_dir):
 
 def test_paging_example(spark):
     df = spark.createDataFrame([(i, "USD") for i in range(1, 6)] + [(6, None)], "row_id long, currency string")
-    out = {r.row_id: r.page_name for r in paginate(df, "currency", [F.col("row_id")], 2).collect()}
+    out = {r.row_id: r.page_name for r in paginate(df, "currency", "row_id", 2).collect()}
     assert out == {1: "USD", 2: "USD", 3: "USD_2", 4: "USD_2", 5: "USD_3", 6: "null"}
 
 
-def test_numbering_independent_of_split(spark):
+@pytest.mark.parametrize("method", ["sorted", "key_ranges"])
+def test_numbering_independent_of_split(spark, method):
     base = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
     for parts in (1, 7, 31):
-        got = assign_row_ids(base.repartition(parts), [F.col("k").asc()], ["g"]).collect()
+        if method == "sorted":
+            got = assign_row_ids(base.repartition(parts), [F.col("k").asc()], ["g"]).collect()
+        else:
+            got = number_by_key(base.repartition(parts), "k", ["g"], width=64).collect()
         by_group = {}
         for r in got:
             by_group.setdefault(r.g, []).append((r.k, r.row_no))
@@ -91,3 +95,11 @@ def test_profile_is_newest_loaded(spark):
         df = df.withColumn(c, F.lit(None).cast("string"))
     got = card_detail.latest_profiles(df).collect()
     assert [(r.proxy_number, r.first_name) for r in got] == [("P1", "late")]
+
+
+def test_sequence_across_many_key_ranges(spark, sf001):
+    from cardsweep.functions.periods import key_month, key_year
+    cards = spark.read.parquet(os.path.join(sf001, "card_expirations.parquet")).select("row_id", "month_year")
+    months = [key_year(F.col("month_year")), key_month(F.col("month_year"))]
+    seq = number_by_key(cards, "row_id", leading=months, id_col="seq", width=97)
+    assert_same_rows(seq, sf001, "number_card_rows")
