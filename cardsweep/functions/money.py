@@ -82,3 +82,9 @@ def retained_share(total: Column, shared_cost: Column, share_pct: Column) -> Col
 def share_label(share_pct: Column) -> Column:
     """``12.50 %``: the share with two decimals and a percent sign; NULL share gives NULL."""
     return F.concat(share_pct.cast("decimal(12,2)").cast("string"), F.lit(" %"))
+
+
+def percent(num: Column, den: Column, mode: str) -> Column:
+    """The sheets' three percent rules: ``month``, ``to_date`` and ``settlement``."""
+    rules = {"month": month_percent, "to_date": to_date_percent, "settlement": settlement_percent}
+    return rules[mode](num, den)

@@ -118,3 +118,10 @@ def sweep_date_col(run_date: Column, sweep_day: int = DEFAULT_CONFIG.sweep_day)
 def month_name(date_col: Column) -> Column:
     """English month name in full (``monthname`` abbreviates)."""
     return F.date_format(date_col, "MMMM")
+
+
+def audit_time(as_of=None) -> Column:
+    """The clock of a run: a fixed ``as_of`` when given (reruns and tests), else the local time."""
+    if as_of is None:
+        return F.localtimestamp()
+    return F.lit(as_of).cast("timestamp_ntz")

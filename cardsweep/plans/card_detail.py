@@ -69,8 +69,13 @@ def cards_with_currency(t: Tables, month_key: int | None) -> DataFrame:
     return cards.join(currency, "client_id", "left")
 
 
-def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Card detail rows with page names; pages are numbered within each month and currency."""
+def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CONFIG,
+              with_programs: bool = False) -> DataFrame:
+    """Card detail rows with page names; pages are numbered within each month and currency.
+
+    Program and location stay NULL unless ``with_programs`` looks them up
+    through the card's order, batch order or funding request (one month only).
+    """
     cards = cards_with_currency(t, month_key)
     proxies = cards.select("card_proxy").distinct() if month_key is not None else None
     prof = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS).select(
@@ -82,6 +87,13 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
         prefix_before(F.col("address3")).alias("order_id"),
         F.lit(None).cast("string").alias("program"), F.lit(None).cast("string").alias("location"),
         *PROFILE_FIELDS, "client_key", "client_unique_id", "comment", "payment_ref", *REGISTERED)
+    if with_programs and month_key is not None:
+        from cardsweep.plans.migration import build_fallback_lookup
+
+        found = build_fallback_lookup(t, month_key).select("row_id", F.col("program").alias("_program"),
+                                                           F.col("location").alias("_location"))
+        rows = (rows.join(found, "row_id", "left").withColumn("program", F.col("_program"))
+                .withColumn("location", F.col("_location")).drop("_program", "_location"))
     return paginate(rows, "currency", "row_id", config.page_size, within=["month_year"])
 
 

@@ -15,8 +15,8 @@ from cardsweep.config import DEFAULT_RUN_DATE
 from cardsweep.functions.dates import shift_period
 from cardsweep.functions.periods import reporting_period
 from cardsweep.functions.text import parse_long, prefix_before
-from cardsweep.operators.conform import LOAD_TIME, apply_defaults, check_constraints, conform_json, conform_types
-from cardsweep.operators.numbering import assign_row_ids
+from cardsweep.operators.conform import (LOAD_TIME, apply_defaults, check_constraints, conform_json, conform_types,
+                                        continue_identity)
 from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.session import output_root
 from cardsweep.sources.tables import SCHEMAS, Tables
@@ -90,11 +90,10 @@ ID_ORDER = ["unsigned_ref", "created_on", "amount", "program_id", "row_loc_id",
 
 def continue_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """New ids after the current maximum, step one, for orders that arrived without a usable id."""
-    orders = Tables(spark, source_dir)["legacy_orders"].withColumn("_id", parse_long(F.col("order_id")))
-    top = orders.agg(F.max("_id")).collect()[0][0] or 0
-    new = orders.where(F.col("_id").isNull()).select(*ID_ORDER)
-    return assign_row_ids(new, [F.col(c).asc_nulls_first() for c in ID_ORDER], start=top + 1,
-                          id_col="new_id").select("new_id", *ID_ORDER)
+    orders = Tables(spark, source_dir)["legacy_orders"].withColumn("new_id", parse_long(F.col("order_id")))
+    new = orders.where(F.col("new_id").isNull()).select(*ID_ORDER)
+    return continue_identity(orders, new, "new_id", [F.col(c).asc_nulls_first() for c in ID_ORDER]).select(
+        "new_id", *ID_ORDER)
 
 
 def apply_load_defaults(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from cardsweep.plans.program_sheet import build_program_report, missing_monthly_
 from cardsweep.plans.settlement import (build_payables_export, build_payments_report, build_settlement_report,
                                         reports_missing_summary, supplied_summaries)
 from cardsweep.session import output_root
-from cardsweep.sources.sinks import CSV_OPTIONS, CSV_READ_OPTIONS, export_csv, export_pages
+from cardsweep.sources.sinks import export_csv, export_pages, export_report, read_csv
 from cardsweep.sources.store import AppendStore
 from cardsweep.sources.tables import SCHEMAS, Tables
 
@@ -47,16 +47,6 @@ def backfill(t: Tables, store: AppendStore, period, as_of: dt.datetime, fetched_
     return t
 
 
-def write_sheet(df: DataFrame, path: str, order_col: str | None, drop: list[str]) -> None:
-    """One CSV per sheet, rows in ``order_col`` order, helper columns left out."""
-    ordered = df.orderBy(order_col) if order_col else df
-    ordered.drop(*drop).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
-def _count_sheet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path).agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                   as_of: dt.datetime | None = None, fetched_totals: DataFrame | None = None,
                   computed_summaries: DataFrame | None = None, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -70,30 +60,26 @@ def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date:
 
     detail = build_card_detail_report(t, period, config)
     export_pages(detail, f"{month}/card_pages", "page_name", ["client_name", "row_id"], drop=["row_id"])
-    write_sheet(build_program_report(t, period), f"{month}/sheets/{SHEETS[0]}", "row_no", ["row_no"])
     settlement = build_settlement_report(t, period, config).withColumn(
         "client_names", F.left(F.col("client_names"), F.lit(config.sheet_name_limit)))
-    write_sheet(settlement, f"{month}/sheets/{SHEETS[1]}", "row_no", ["row_no", "report_id"])
-    write_sheet(build_payments_report(t, period), f"{month}/sheets/{SHEETS[2]}", None, [])
+    sheets = export_report(spark, [
+        (SHEETS[0], build_program_report(t, period), "row_no", ["row_no"]),
+        (SHEETS[1], settlement, "row_no", ["row_no", "report_id"]),
+        (SHEETS[2], build_payments_report(t, period), None, []),
+    ], f"{month}/sheets")
     export_csv(build_payables_export(t, period, config), f"{month}/payables",
                order_by=["type", "doc_number", "vendor_id", "currency_code"])
 
-    pages = (spark.read.options(**CSV_READ_OPTIONS).csv(f"{month}/card_pages").groupBy("page_name")
+    pages = (read_csv(spark, f"{month}/card_pages").groupBy("page_name")
              .agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(0).alias("_group"), F.col("page_name").alias("_key"),
                      F.concat(F.lit(CARD_SHEET_PREFIX), F.col("page_name")).alias("sheet_name"), "row_count"))
-    parts = [pages]
-    for i, name in enumerate(SHEETS, start=1):
-        parts.append(_count_sheet(spark, f"{month}/sheets/{name}").select(
-            F.lit(i).alias("_group"), F.lit(None).cast("string").alias("_key"), F.lit(name).alias("sheet_name"),
-            "row_count"))
-    manifest = parts[0]
-    for p in parts[1:]:
-        manifest = manifest.unionByName(p)
+    named = sheets.select(F.col("position").alias("_group"), F.lit(None).cast("string").alias("_key"), "sheet_name",
+                          "row_count")
     # One row per sheet: the window over the manifest is bounded by the number of pages.
     w = Window.orderBy("_group", "_key")
-    manifest = manifest.select(F.row_number().over(w).cast("int").alias("position"), "sheet_name",
-                               F.col("row_count").cast("bigint"))
+    manifest = pages.unionByName(named).select(F.row_number().over(w).cast("int").alias("position"), "sheet_name",
+                                               F.col("row_count").cast("bigint"))
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{month}/manifest")
     return spark.read.parquet(f"{month}/manifest")
 

@@ -16,7 +16,7 @@ from cardsweep.functions.money import (MONEY_TYPE, average, conditional_tax, mon
                                        settlement_percent, share_label, signed_amount)
 from cardsweep.functions.periods import ReportPeriod, key_month_start, key_ordinal, reporting_period
 from cardsweep.functions.text import format_date, map_codes, normalized_code
-from cardsweep.operators.relational import broadcast_if_small, latest_row
+from cardsweep.operators.relational import broadcast_if_small, delete_where, latest_row
 from cardsweep.operators.reporting import layout_report, subtotals
 from cardsweep.sources.tables import Tables
 
@@ -54,7 +54,7 @@ PAYMENT_COLUMNS = ["account_id", "company_name", "report_name", "currency", "bre
 
 def payment_rows(base: DataFrame) -> DataFrame:
     """What each report is owed; amounts of zero or less are removed, NULL amounts stay."""
-    rows = base.where(~F.coalesce(F.col("breakage_owed") <= 0, F.lit(False)))
+    rows = delete_where(base, F.col("breakage_owed") <= 0)
     return rows.select("month_year", "account_id", F.upper("company_name").alias("company_name"),
                        F.upper("report_name").alias("report_name"), "currency", "breakage_owed",
                        F.upper("remittance").alias("remittance"))

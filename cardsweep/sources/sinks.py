@@ -64,3 +64,25 @@ def replace_output(df: DataFrame, path: str, partition_cols: Sequence[str]) -> N
     """Write ``df`` so a rerun replaces only the partitions (e.g. the month) it holds."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+def export_report(spark: SparkSession, sheets: list[tuple[str, DataFrame, str | None, Sequence[str]]],
+                  path: str, first_position: int = 1) -> DataFrame:
+    """Write ordered sheets, one CSV folder each, and return their manifest as written.
+
+    ``sheets`` holds (name, rows, order column or None, hidden columns) in
+    workbook order.  Row counts are taken from the files read back, so the
+    manifest describes exactly what was written.
+    """
+    parts = []
+    for i, (name, df, order_col, hidden) in enumerate(sheets):
+        out = f"{path.rstrip('/')}/{name}"
+        ordered = df.orderBy(order_col) if order_col else df
+        ordered.drop(*hidden).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+        parts.append(read_csv(spark, out).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(first_position + i).cast("int").alias("position"), F.lit(name).alias("sheet_name"),
+            F.col("row_count").cast("bigint")))
+    manifest = parts[0]
+    for p in parts[1:]:
+        manifest = manifest.unionByName(p)
+    return manifest

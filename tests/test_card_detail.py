@@ -103,3 +103,13 @@ def test_sequence_across_many_key_ranges(spark, sf001):
     months = [key_year(F.col("month_year")), key_month(F.col("month_year"))]
     seq = number_by_key(cards, "row_id", leading=months, id_col="seq", width=97)
     assert_same_rows(seq, sf001, "number_card_rows")
+
+
+def test_card_detail_with_program_lookup(spark, sf001):
+    from cardsweep.functions.periods import reporting_period
+    from cardsweep.plans.migration import fallback_program_lookup
+    from cardsweep.sources.tables import Tables
+    rows = card_detail.card_rows(Tables(spark, sf001), reporting_period(dt.date(2021, 5, 15)).key, with_programs=True)
+    got = {r.row_id: (r.program, r.location) for r in rows.collect()}
+    want = {r.row_id: (r.program, r.location) for r in fallback_program_lookup(spark, sf001).collect()}
+    assert got == want and any(v != (None, None) for v in got.values())
