@@ -46,9 +46,10 @@ def latest_profiles(profiles: DataFrame, proxies: DataFrame | None = None,
                     columns: tuple = ("header_id", *PROFILE_FIELDS, "changed_at")) -> DataFrame:
     """Newest loaded profile (greatest record_id) per proxy, whatever date it describes.
 
-    Two steps keep the wide rows out of any sort: a hash aggregate finds the
-    greatest record_id per proxy over two narrow columns, then a semi join on
-    (proxy, record_id) keeps exactly those rows (record_id is unique).  With
+    Two steps keep the wide rows out of any sort-based aggregate: a hash
+    aggregate finds the greatest record_id per proxy over two narrow columns,
+    then a join on the proxy keeps exactly the row with that id (record_id is
+    unique).  With
     ``proxies`` the narrow side is first cut to those cards, so when the
     month's cards are few the id table is small enough to broadcast and the
     wide profile rows are filtered where they are read.
@@ -57,8 +58,13 @@ def latest_profiles(profiles: DataFrame, proxies: DataFrame | None = None,
     narrow = p.select("proxy_number", "record_id")
     if proxies is not None:
         narrow = narrow.join(proxies, narrow["proxy_number"] == proxies["card_proxy"], "left_semi")
-    newest = narrow.groupBy("proxy_number").agg(F.max("record_id").alias("record_id"))
-    return p.select("proxy_number", "record_id", *columns).join(newest, ["proxy_number", "record_id"], "left_semi")
+    newest = narrow.groupBy("proxy_number").agg(F.max("record_id").alias("_newest"))
+    # Joined on the proxy alone (one newest id per proxy) so the result stays
+    # partitioned by proxy for the join with the cards that follows.  No id
+    # exceeds the newest, so ">=" keeps exactly the newest row while staying a
+    # filter rather than a second join key.
+    wide = p.select("proxy_number", "record_id", *columns)
+    return wide.join(newest, "proxy_number", "inner").where(F.col("record_id") >= F.col("_newest")).drop("_newest")
 
 
 def cards_with_currency(t: Tables, month_key: int | None) -> DataFrame:
