@@ -204,3 +204,40 @@ def decode_period_keys(spark: SparkSession, source_dir: str) -> DataFrame:
                        key_month(F.col("month_year")).alias("month"),
                        key_month_start(F.col("month_year")).alias("month_start"), "rows",
                        F.dense_rank().over(w).cast("int").alias("calendar_rank"))
+
+
+# Totals of every month -------------------------------------------------------------------
+
+TOTAL_COLUMNS = ["total_cards", "total_load", "avg_load", "net_breakage", "cards_to_date", "load_to_date",
+                 "avg_load_to_date", "breakage_to_date"]
+
+
+def program_totals_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The program sheet's per-currency total rows for every month on record, with the number of programs.
+
+    One pass over the restated detail rows: a month's totals equal the total
+    rows of that month's sheet.
+    """
+    detail = build_program_history(Tables(spark, source_dir))
+    types = dict(detail.dtypes)
+    return detail.groupBy("month_year", "currency").agg(
+        F.count(F.lit(1)).alias("programs"), *[F.sum(c).cast(types[c]).alias(c) for c in TOTAL_COLUMNS])
+
+
+def breakage_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly totals against the card detail they summarise, per client and month.
+
+    Both sides are aggregated before the full outer join, so the hot client
+    costs one row per month on each side.  Gaps treat a missing side as zero.
+    """
+    t = Tables(spark, source_dir)
+    totals = t["monthly_totals"].groupBy("client_id", "month_year").agg(
+        F.sum("total_cards").alias("total_cards"), F.sum("breakage").cast(MONEY_TYPE).alias("total_breakage"))
+    detail = t["card_expirations"].groupBy("client_id", "month_year").agg(
+        F.count(F.lit(1)).alias("detail_cards"), F.sum("breakage").cast(MONEY_TYPE).alias("detail_breakage"))
+    both = totals.join(detail, ["client_id", "month_year"], "full")
+    zero = F.lit(0).cast(MONEY_TYPE)
+    return both.select(
+        "client_id", "month_year", "total_cards", "detail_cards", "total_breakage", "detail_breakage",
+        (F.coalesce("total_cards", F.lit(0)) - F.coalesce("detail_cards", F.lit(0))).alias("cards_gap"),
+        (F.coalesce("total_breakage", zero) - F.coalesce("detail_breakage", zero)).cast(MONEY_TYPE).alias("breakage_gap"))

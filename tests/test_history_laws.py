@@ -65,3 +65,12 @@ def test_every_card_row_once(spark, sf001):
     hist = card_detail.card_detail_history(spark, sf001)
     n = Tables(spark, sf001)["card_expirations"].count()
     assert hist.count() == n and hist.select("row_id").distinct().count() == n
+
+
+@pytest.mark.parametrize("key", [122019, 32021])
+def test_program_totals_law(spark, sf001, key):
+    run = period_from_key(key).run_date
+    sheet = program_sheet.program_breakage_report(spark, sf001, run).where(F.col("client_id") == "Total")
+    want = sheet.select("currency", *program_sheet.TOTAL_COLUMNS)
+    got = program_sheet.program_totals_history(spark, sf001).where(F.col("month_year") == key).drop("month_year", "programs")
+    assert _rows(got) == _rows(want)

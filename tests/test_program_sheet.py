@@ -20,6 +20,8 @@ QUERIES = {
     "totals_to_date": program_sheet.totals_to_date_reference_rule,
     "totals_to_date_chronological": program_sheet.totals_to_date_chronological,
     "decode_period_keys": program_sheet.decode_period_keys,
+    "program_totals_history": program_sheet.program_totals_history,
+    "breakage_reconciliation": program_sheet.breakage_reconciliation,
 }
 
 
@@ -73,3 +75,9 @@ def test_backfill_failing_fetch_raises(spark, sf001):
     with pytest.raises(Exception, match="upstream fetch failed"):
         program_sheet.missing_monthly_totals(t, reporting_period(dt.date(2021, 5, 15)), dt.datetime(2021, 5, 15),
                                              fetched=broken).collect()
+
+
+def test_backfill_rows_match_reference_sql(spark, sf001):
+    rows = program_sheet.backfill_monthly_totals(spark, sf001)
+    assert rows.where("inserted_at IS NULL").count() == 0
+    assert_same_rows(rows.drop("inserted_at"), sf001, "backfill_monthly_totals_rows")
