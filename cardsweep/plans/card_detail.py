@@ -82,8 +82,12 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
     Program and location stay NULL unless ``with_programs`` looks them up
     through the card's order, batch order or funding request (one month only).
     """
-    cards = cards_with_currency(t, month_key)
-    proxies = cards.select("card_proxy").distinct() if month_key is not None else None
+    # Pages are numbered before the profile join: the per-range row counts
+    # behind the numbering then come from a scan of three card columns, and
+    # the profile join runs once, not again for the counts.
+    base = cards_with_currency(t, month_key)
+    cards = paginate(base, "currency", "row_id", config.page_size, within=["month_year"])
+    proxies = base.select("card_proxy").distinct() if month_key is not None else None
     prof = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS).select(
         "proxy_number", *[F.col(src).alias(dst) for src, dst in zip(PROFILE_FIELDS, REGISTERED)])
     rows = cards.join(prof, cards["card_proxy"] == prof["proxy_number"], "left").select(
@@ -92,7 +96,7 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
         format_date(F.col("expires_at"), "slash_et").alias("expiration"),
         prefix_before(F.col("address3")).alias("order_id"),
         F.lit(None).cast("string").alias("program"), F.lit(None).cast("string").alias("location"),
-        *PROFILE_FIELDS, "client_key", "client_unique_id", "comment", "payment_ref", *REGISTERED)
+        *PROFILE_FIELDS, "client_key", "client_unique_id", "comment", "payment_ref", *REGISTERED, "page_name")
     if with_programs and month_key is not None:
         from cardsweep.plans.migration import build_fallback_lookup
 
@@ -100,7 +104,7 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
                                                            F.col("location").alias("_location"))
         rows = (rows.join(found, "row_id", "left").withColumn("program", F.col("_program"))
                 .withColumn("location", F.col("_location")).drop("_program", "_location"))
-    return paginate(rows, "currency", "row_id", config.page_size, within=["month_year"])
+    return rows
 
 
 def build_card_detail_report(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
