@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsweep.functions.money import MONEY_TYPE
 from cardsweep.functions.periods import key_month, key_ordinal, key_year
+from cardsweep.operators.numbering import assign_row_ids
 
 
 def to_date_filter(key: Column, year: int, month: int, chronological: bool = False) -> Column:
@@ -54,9 +55,9 @@ def layout_report(detail: DataFrame, totals: DataFrame, detail_order: Sequence[s
                   total_order: Sequence[str], row_col: str = "row_no") -> DataFrame:
     """Detail rows, one blank row, then totals, numbered from 1 in that order.
 
-    Each section is sorted ascending by its own columns, NULLs first.  A sheet
-    holds one row per program or report, so one ordered window over it is
-    bounded by the dimension, not by card volume.
+    Each section is sorted ascending by its own columns, NULLs first.  The
+    number of programs and reports grows with the data, so the rows are
+    numbered by a distributed sort rather than one window in one task.
     """
     blank = detail.sparkSession.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in detail.dtypes])
     parts = (detail.withColumn("_section", F.lit(0))
@@ -65,8 +66,7 @@ def layout_report(detail: DataFrame, totals: DataFrame, detail_order: Sequence[s
     keys = [F.col("_section").asc()]
     keys += [F.when(F.col("_section") == 0, F.col(c)).asc_nulls_first() for c in detail_order]
     keys += [F.when(F.col("_section") == 2, F.col(c)).asc_nulls_first() for c in total_order]
-    w = Window.orderBy(*keys)
-    return parts.withColumn(row_col, F.row_number().over(w).cast("long")).drop("_section")
+    return assign_row_ids(parts, keys, id_col=row_col).drop("_section")
 
 
 def page_counts(df: DataFrame, page_col: str = "page_name", id_col: str = "row_id") -> DataFrame:

@@ -34,10 +34,13 @@ def stage_table(df: DataFrame, name: str, persist: bool = True) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """One CSV file with a header; rows in ``order_by`` order when given."""
-    out = df.coalesce(1)
-    if order_by:
-        out = df.orderBy(*order_by).coalesce(1)
+    """A CSV folder with a header per file; with ``order_by`` the rows are globally sorted.
+
+    A sorted output is range-partitioned, so many tasks write it and the part
+    files, taken in name order, hold the rows in order.  Nothing funnels the
+    whole result through one task.
+    """
+    out = df.orderBy(*order_by) if order_by else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -71,14 +74,16 @@ def export_report(spark: SparkSession, sheets: list[tuple[str, DataFrame, str |
     """Write ordered sheets, one CSV folder each, and return their manifest as written.
 
     ``sheets`` holds (name, rows, order column or None, hidden columns) in
-    workbook order.  Row counts are taken from the files read back, so the
-    manifest describes exactly what was written.
+    workbook order.  An ordered sheet is written as a globally sorted folder
+    whose part files, in name order, give the rows in sheet order.  Row counts
+    are taken from the files read back, so the manifest describes exactly
+    what was written.
     """
     parts = []
     for i, (name, df, order_col, hidden) in enumerate(sheets):
         out = f"{path.rstrip('/')}/{name}"
         ordered = df.orderBy(order_col) if order_col else df
-        ordered.drop(*hidden).coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+        ordered.drop(*hidden).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
         parts.append(read_csv(spark, out).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(first_position + i).cast("int").alias("position"), F.lit(name).alias("sheet_name"),
             F.col("row_count").cast("bigint")))

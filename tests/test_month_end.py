@@ -38,3 +38,25 @@ def test_month_end_manifest_and_rerun(spark, sf001, out_dir):
 
 def test_remote_table_scan_local(spark, sf001):
     assert_same_rows(remote_lookup.remote_table_scan(spark, sf001), sf001, "remote_table_scan")
+
+
+def test_sorted_sheet_parts_concatenate_in_order(spark, out_dir):
+    import csv
+
+    from cardsweep.sources.sinks import export_report
+
+    rows = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("row_no"),
+                                    F.concat(F.lit("r"), F.col("id").cast("string")).alias("label")).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        manifest = export_report(spark, [("Sheet", rows, "row_no", [])], os.path.join(out_dir, "sheets"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(os.path.join(out_dir, "sheets", "Sheet", "part-*.csv")))
+    assert len(files) > 1
+    seen = []
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as fh:
+            seen += [int(r["row_no"]) for r in csv.DictReader(fh)]
+    assert seen == list(range(5000))
+    assert manifest.collect()[0]["row_count"] == 5000
