@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +69,14 @@ def assign_row_ids(df: DataFrame, order_by: Sequence[Column], partition_by: Sequ
     checkpoint_root(df.sparkSession)
     groups = list(partition_by)
     ordering = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
-    tagged = df.orderBy(*ordering).withColumn("_mono", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # The range sort samples its input before sorting it; keeping the input
+    # (memory, spilling to disk) lets the sample and the sort share one
+    # computation of it.  It is released once the tagged rows are checkpointed.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = source.orderBy(*ordering).withColumn("_mono", F.monotonically_increasing_id()).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mono"), _POSITION_BITS))
     stats = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
