@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsweep.config import DEFAULT_CONFIG, DEFAULT_RUN_DATE, CloseConfig
-from cardsweep.functions.periods import ReportPeriod, key_month, key_year, reporting_period
+from cardsweep.functions.money import MONEY_TYPE
+from cardsweep.functions.periods import ReportPeriod, key_month, key_ordinal, key_year, reporting_period
 from cardsweep.functions.text import format_date, parse_long, prefix_before
 from cardsweep.operators.numbering import number_by_key, paginate
 from cardsweep.operators.relational import broadcast_if_small
@@ -188,3 +189,28 @@ def approx_distinct_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     cards = Tables(spark, source_dir)["card_expirations"]
     return (cards.groupBy("client_id", "month_year")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_proxy", 12)).cast("bigint").alias("approx_cards")))
+
+
+def repeat_card_expirations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per client and expiry month: cards whose proxy already expired in an earlier calendar month.
+
+    A card reported as expired twice has its breakage counted twice, which
+    overstates what is owed.  The first expiry month per proxy is a hash
+    aggregate (map-side combined, so a hot proxy costs one row per task),
+    and joining it back has one row per proxy on the build side, so adaptive
+    execution can split a hot proxy's card rows.  Months compare in calendar
+    order, not by key value; rows without a proxy are never repeats, and rows
+    of one proxy in the same month are not repeats of each other.
+    """
+    cards = Tables(spark, source_dir)["card_expirations"].select(
+        "client_id", "month_year", "card_proxy", "breakage", key_ordinal(F.col("month_year")).alias("_ord"))
+    first = (cards.where(F.col("card_proxy").isNotNull()).groupBy("card_proxy")
+             .agg(F.min("_ord").alias("_first")))
+    marked = cards.join(first, "card_proxy", "left").withColumn(
+        "_repeat", F.coalesce(F.col("_ord") > F.col("_first"), F.lit(False)))
+    zero = F.lit(0).cast(MONEY_TYPE)
+    return marked.groupBy("client_id", "month_year").agg(
+        F.count(F.lit(1)).alias("card_rows"),
+        F.count_if("_repeat").alias("repeat_rows"),
+        F.sum("breakage").cast(MONEY_TYPE).alias("total_breakage"),
+        F.coalesce(F.sum(F.when(F.col("_repeat"), F.col("breakage"))), zero).cast(MONEY_TYPE).alias("repeat_breakage"))

@@ -15,7 +15,7 @@ from cardsweep.plans import card_detail
 from tests.helpers import assert_same_rows
 
 QUERIES = ["card_detail_report", "card_detail_history", "card_page_manifest", "cards_missing_profile",
-           "latest_card_profiles", "number_card_rows"]
+           "latest_card_profiles", "number_card_rows", "repeat_card_expirations"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -113,3 +113,30 @@ def test_card_detail_with_program_lookup(spark, sf001):
     got = {r.row_id: (r.program, r.location) for r in rows.collect()}
     want = {r.row_id: (r.program, r.location) for r in fallback_program_lookup(spark, sf001).collect()}
     assert got == want and any(v != (None, None) for v in got.values())
+
+
+def test_repeat_expirations_in_calendar_order(spark, out_dir):
+    from decimal import Decimal
+
+    from cardsweep.sources.tables import SCHEMAS
+
+    # Made-up expired cards.  P1 expires in December 2020 (key 122020) and
+    # again in January 2021 (key 12021, numerically smaller); P2 twice in one
+    # month; two rows have no proxy; P3 comes back with a NULL breakage.
+    rows = [(1, 7, 122020, "P1", Decimal("1.5")), (2, 7, 12021, "P1", Decimal("2.25")),
+            (3, 7, 12021, "P2", Decimal("1")), (4, 7, 12021, "P2", Decimal("1")),
+            (5, 8, 12021, None, Decimal("3")), (6, 8, 22021, None, Decimal("3")),
+            (7, 8, 12021, "P3", Decimal("4")), (8, 8, 22021, "P3", None)]
+    df = spark.createDataFrame(rows, "row_id long, client_id long, month_year int, card_proxy string, "
+                                     "breakage decimal(19,4)")
+    full = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS["card_expirations"].fields])
+    full.write.parquet(os.path.join(out_dir, "card_expirations.parquet"))
+    got = {(r.client_id, r.month_year): (r.card_rows, r.repeat_rows, r.total_breakage, r.repeat_breakage)
+           for r in card_detail.repeat_card_expirations(spark, out_dir).collect()}
+    assert got == {
+        (7, 122020): (1, 0, Decimal("1.5"), Decimal("0")),
+        (7, 12021): (3, 1, Decimal("4.25"), Decimal("2.25")),
+        (8, 12021): (2, 0, Decimal("7"), Decimal("0")),
+        (8, 22021): (2, 1, Decimal("3"), Decimal("0")),
+    }
