@@ -6,18 +6,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsweep.functions.text import split_list
 
-# Largest dimension, in rows, that is shipped whole to every task.  Above it
-# the join stays a shuffle join, which adaptive execution may still turn into
-# a broadcast once it has measured the real size.
+# Largest dimension that is shipped whole to every task, in rows and in bytes
+# of its values.  Above either bound the join stays a shuffle join, which
+# adaptive execution may still turn into a broadcast once it has measured the
+# real size.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def _value_bytes(field: T.StructField) -> Column:
+    """Bytes a value of ``field`` takes, rounded up: its length plus a word for text and binary,
+    the length of its JSON text for nested values, 16 for any other type."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)).cast("long") + 16
+    return F.lit(16).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven small.
+
+    One job reads at most ``max_rows + 1`` rows and adds up the bytes of
+    their values; both bounds must hold.
+    """
+    width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
+    stats = (df.limit(max_rows + 1)
+             .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes"))
+             .collect()[0])
+    if stats["rows"] <= max_rows and stats["bytes"] <= max_bytes:
         return F.broadcast(df)
     return df
 
