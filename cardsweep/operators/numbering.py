@@ -12,7 +12,9 @@ group in a single task.  Two plans avoid that:
 * ``assign_row_ids``, for any order: rows are range-partitioned and sorted
   by Spark, tagged with their partition and position, and materialised with
   ``checkpoint()`` so the tags are fixed; offsets again come from a prefix
-  sum over the small per-partition counts.
+  sum over the small per-partition counts.  An input first counted at no
+  more than ``SINGLE_TASK_MAX_ROWS`` rows (a sheet of a small month) is
+  numbered by one window instead, which is bounded by that count.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from cardsweep.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 # Key values per range in number_by_key: at most this many rows share one window task.
 KEY_RANGE_WIDTH = 1 << 20
+# assign_row_ids numbers an input proven to hold at most this many rows in one task.
+SINGLE_TASK_MAX_ROWS = 1_000_000
 
 
 def number_by_key(df: DataFrame, key: str, partition_by: Sequence[str] = (), leading: Sequence[Column] = (),
@@ -60,15 +64,23 @@ def number_by_key(df: DataFrame, key: str, partition_by: Sequence[str] = (), lea
 
 
 def assign_row_ids(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (), start: int = 1,
-                   id_col: str = "row_no") -> DataFrame:
+                   id_col: str = "row_no", single_task_max_rows: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` within each ``partition_by`` group in ``order_by`` order.
 
     Rows tied on every order key get consecutive numbers in an unspecified
-    order.  The result does not depend on how the input is split.
+    order.  The result does not depend on how the input is split.  An input
+    counted at no more than ``single_task_max_rows`` rows is numbered by one
+    window; anything larger by the distributed sort.  ``None`` means
+    ``SINGLE_TASK_MAX_ROWS``.
     """
-    checkpoint_root(df.sparkSession)
+    if single_task_max_rows is None:
+        single_task_max_rows = SINGLE_TASK_MAX_ROWS
     groups = list(partition_by)
     ordering = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
+    if single_task_max_rows > 0 and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        w = Window.partitionBy(*groups).orderBy(*ordering)
+        return df.withColumn(id_col, (F.lit(start) + F.row_number().over(w) - 1).cast("long"))
+    checkpoint_root(df.sparkSession)
     # The range sort samples its input before sorting it; keeping the input
     # (memory, spilling to disk) lets the sample and the sort share one
     # computation of it.  It is released once the tagged rows are checkpointed.

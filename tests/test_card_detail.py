@@ -56,11 +56,13 @@ def test_paging_example(spark):
     assert out == {1: "USD", 2: "USD", 3: "USD_2", 4: "USD_2", 5: "USD_3", 6: "null"}
 
 
-@pytest.mark.parametrize("method", ["sorted", "key_ranges"])
+@pytest.mark.parametrize("method", ["sorted", "one_task", "key_ranges"])
 def test_numbering_independent_of_split(spark, method):
     base = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
     for parts in (1, 7, 31):
         if method == "sorted":
+            got = assign_row_ids(base.repartition(parts), [F.col("k").asc()], ["g"], single_task_max_rows=0).collect()
+        elif method == "one_task":
             got = assign_row_ids(base.repartition(parts), [F.col("k").asc()], ["g"]).collect()
         else:
             got = number_by_key(base.repartition(parts), "k", ["g"], width=64).collect()

@@ -80,7 +80,8 @@ def test_continue_ids_example(spark):
     from cardsweep.functions.text import parse_long
     top = df.agg(F.max(parse_long(F.col("order_id")))).collect()[0][0]
     new = df.where(parse_long(F.col("order_id")).isNull())
-    ids = sorted(r.new_id for r in assign_row_ids(new, [F.col("order_id")], start=top + 1, id_col="new_id").collect())
+    ids = sorted(r.new_id for r in assign_row_ids(new, [F.col("order_id")], start=top + 1, id_col="new_id",
+                                                  single_task_max_rows=0).collect())
     assert ids == [8, 9]
 
 

@@ -57,3 +57,14 @@ def test_settlement_percent_rules(spark):
     got = df.select(month_percent(F.col("p"), F.col("w")), to_date_percent(F.col("p"), F.col("w")),
                     settlement_percent(F.col("p"), F.col("w"))).collect()
     assert [tuple(r) for r in got] == [(Decimal("66.67"), Decimal("67.00"), Decimal("66.66")), (None, None, Decimal("0.00"))]
+
+
+def test_sheet_numbering_same_on_distributed_path(spark, sf001, monkeypatch):
+    from cardsweep.operators import numbering
+    from cardsweep.plans import program_sheet, settlement
+
+    one_task = {n: sorted(map(tuple, f(spark, sf001).collect()), key=repr)
+                for n, f in [("s", settlement.settlement_report), ("p", program_sheet.program_breakage_report)]}
+    monkeypatch.setattr(numbering, "SINGLE_TASK_MAX_ROWS", 0)
+    assert sorted(map(tuple, settlement.settlement_report(spark, sf001).collect()), key=repr) == one_task["s"]
+    assert sorted(map(tuple, program_sheet.program_breakage_report(spark, sf001).collect()), key=repr) == one_task["p"]
