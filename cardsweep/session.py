@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: ANSI arithmetic (decimal overflow raises instead
 # of silently becoming NULL), zone-free timestamps compared in UTC, adaptive
-# execution with skew splitting for the hot client, and no web UI.
+# execution with skew splitting for the hot client, checkpoint files removed
+# by Spark once nothing refers to them, and no web UI.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
