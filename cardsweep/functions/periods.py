@@ -85,13 +85,20 @@ def period_key(date_col: Column) -> Column:
 
 
 def key_year(key: Column) -> Column:
+    """Year of a month key (the last four digits)."""
     return (key % 10000).cast("int")
 
 
 def key_month(key: Column) -> Column:
+    """Month of a month key (the digits before the year)."""
     return F.floor(key / 10000).cast("int")
 
 
+# The names the report code uses for the two halves of a key.
+period_year = key_year
+period_month = key_month
+
+
 def key_month_start(key: Column) -> Column:
     """First day of the month a key names."""
     return F.make_date(key_year(key), key_month(key), F.lit(1))
@@ -120,6 +127,20 @@ def month_name(date_col: Column) -> Column:
     return F.date_format(date_col, "MMMM")
 
 
+def period_label(date_col: Column, style: str = "month", sweep_col: Column | None = None) -> Column:
+    """Labels of a report month: ``month`` gives ``March1998``; ``run`` gives
+    ``1998 March_19980503`` with the sweep date (``sweep_col``) as ``yyyyMMdd``."""
+    month_year = F.concat(month_name(date_col), F.year(date_col).cast("string"))
+    if style == "month":
+        return month_year
+    if style == "run":
+        if sweep_col is None:
+            raise ValueError("the run label needs the sweep date")
+        return F.concat(F.year(date_col).cast("string"), F.lit(" "), month_name(date_col), F.lit("_"),
+                        F.date_format(sweep_col, "yyyyMMdd"))
+    raise ValueError(f"unknown label style {style!r}")
+
+
 def audit_time(as_of=None) -> Column:
     """The clock of a run: a fixed ``as_of`` when given (reruns and tests), else the local time."""
     if as_of is None:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsweep.functions.periods import month_name, period_end_col, period_key, period_start_col, sweep_date_col
-from cardsweep.functions.text import format_date
+from cardsweep.functions.periods import period_end_col, period_key, period_label, period_start_col, sweep_date_col
 from cardsweep.sources.tables import Tables
 
 
@@ -17,9 +16,8 @@ def periods_of(dates: DataFrame, date_col: str = "run_date") -> DataFrame:
     return dates.select(
         d.alias("run_date"), start.alias("period_start"), period_end_col(d).alias("period_end"),
         sweep_date_col(d).alias("sweep_date"), period_key(start).alias("period_key"),
-        F.concat(month_name(start), F.year(start).cast("string")).alias("month_label"),
-        F.concat(F.year(start).cast("string"), F.lit(" "), month_name(start), F.lit("_"),
-                 format_date(sweep_date_col(d), "yyyymmdd")).alias("run_label"))
+        period_label(start).alias("month_label"),
+        period_label(start, "run", sweep_date_col(d)).alias("run_label"))
 
 
 def reporting_periods(spark: SparkSession, source_dir: str) -> DataFrame:
