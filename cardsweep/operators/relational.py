@@ -74,10 +74,19 @@ def latest_row(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best")[c].alias(c) for c in [*order_by, *rest]]).select(*df.columns)
 
 
-def latest_with_ties(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Every row tied for first place per key under ``order_by``."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rank", F.dense_rank().over(w)).where("_rank = 1").drop("_rank")
+def latest_with_ties(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Every row tied for first place per key: greatest by ``order_by`` compared in turn, NULL lowest.
+
+    The first place per key is one aggregate (combined map-side, so a hot
+    key costs one row per task), joined back on the key; the join side has
+    one row per key, so adaptive execution can split a hot key's rows.
+    """
+    best = df.groupBy(*keys).agg(F.max(F.struct(*order_by)).alias("_best"))
+    best = best.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_best")
+    cond = F.struct(*order_by).eqNullSafe(F.col("_best"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+    return df.join(best, cond, "left_semi")
 
 
 def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], assignments: dict[str, str]) -> DataFrame:
