@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardsweep.config import DEFAULT_CONFIG, DEFAULT_RUN_DATE, CloseConfig
 from cardsweep.functions.money import MONEY_TYPE
 from cardsweep.functions.periods import ReportPeriod, key_month, key_ordinal, key_year, reporting_period
-from cardsweep.functions.text import format_date, parse_long, prefix_before
+from cardsweep.functions.text import format_date, prefix_before
 from cardsweep.operators.numbering import number_by_key, paginate
 from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.operators.reporting import page_counts
