@@ -142,3 +142,16 @@ def test_repeat_expirations_in_calendar_order(spark, out_dir):
         (8, 12021): (2, 0, Decimal("7"), Decimal("0")),
         (8, 22021): (2, 1, Decimal("3"), Decimal("0")),
     }
+
+
+def test_card_detail_plan_reads_profiles_once_per_side(spark, sf001):
+    import re
+
+    plan = card_detail.card_detail_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # The newest-profile pick reads the profiles twice (narrow ids, then the wide rows), never more:
+    # the page counts must not repeat the profile join.
+    assert len(re.findall(r"profile_records\.parquet", plan)) == 2
+    # The page counts read only the columns they need from the card table.
+    card_reads = re.findall(r"card_expirations\.parquet\], PartitionFilters: \[\], PushedFilters: \[[^\]]*\], "
+                            r"ReadSchema: struct<([^>]*)>", plan)
+    assert any(schema.count(":") <= 3 for schema in card_reads), card_reads
