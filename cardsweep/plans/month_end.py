@@ -20,7 +20,7 @@ from cardsweep.functions.periods import reporting_period
 from cardsweep.plans.card_detail import build_card_detail_report
 from cardsweep.plans.program_sheet import build_program_report, missing_monthly_totals
 from cardsweep.plans.settlement import (build_payables_export, build_payments_report, build_settlement_report,
-                                        reports_missing_summary, supplied_summaries)
+                                        payments_base, reports_missing_summary, supplied_summaries)
 from cardsweep.session import output_root
 from cardsweep.sources.sinks import export_csv, export_pages, export_report, read_csv
 from cardsweep.sources.store import AppendStore
@@ -60,14 +60,16 @@ def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date:
 
     detail = build_card_detail_report(t, period, config)
     export_pages(detail, f"{month}/card_pages", "page_name", ["client_name", "row_id"], drop=["row_id"])
-    settlement = build_settlement_report(t, period, config).withColumn(
+    # One base (summaries with report and account, broadcasts checked once) for the three outputs.
+    base = payments_base(t, period.key)
+    settlement = build_settlement_report(t, period, config, base).withColumn(
         "client_names", F.left(F.col("client_names"), F.lit(config.sheet_name_limit)))
     sheets = export_report(spark, [
         (SHEETS[0], build_program_report(t, period), "row_no", ["row_no"]),
         (SHEETS[1], settlement, "row_no", ["row_no", "report_id"]),
-        (SHEETS[2], build_payments_report(t, period), None, []),
+        (SHEETS[2], build_payments_report(t, period, base), None, []),
     ], f"{month}/sheets")
-    export_csv(build_payables_export(t, period, config), f"{month}/payables",
+    export_csv(build_payables_export(t, period, config, base), f"{month}/payables",
                order_by=["type", "doc_number", "vendor_id", "currency_code"])
 
     pages = (read_csv(spark, f"{month}/card_pages").groupBy("page_name")

@@ -60,8 +60,10 @@ def payment_rows(base: DataFrame) -> DataFrame:
                        F.upper("remittance").alias("remittance"))
 
 
-def build_payments_report(t: Tables, period: ReportPeriod) -> DataFrame:
-    return payment_rows(payments_base(t, period.key)).select(*PAYMENT_COLUMNS)
+def build_payments_report(t: Tables, period: ReportPeriod, base: DataFrame | None = None) -> DataFrame:
+    """``base``: the month's ``payments_base`` when the caller already built it."""
+    base = payments_base(t, period.key) if base is None else base
+    return payment_rows(base).select(*PAYMENT_COLUMNS)
 
 
 def payments_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -104,8 +106,11 @@ def payable_rows(base: DataFrame, config: CloseConfig = DEFAULT_CONFIG) -> DataF
                     "currency_code"))
 
 
-def build_payables_export(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
-    return payable_rows(payments_base(t, period.key), config).select(*PAYABLE_COLUMNS)
+def build_payables_export(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG,
+                          base: DataFrame | None = None) -> DataFrame:
+    """``base``: the month's ``payments_base`` when the caller already built it."""
+    base = payments_base(t, period.key) if base is None else base
+    return payable_rows(base, config).select(*PAYABLE_COLUMNS)
 
 
 def payables_export(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -203,8 +208,10 @@ def settlement_rows(base: DataFrame, carried: DataFrame, config: CloseConfig = D
         "report_id")
 
 
-def build_settlement_report(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
-    base = payments_base(t, period.key)
+def build_settlement_report(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG,
+                            base: DataFrame | None = None) -> DataFrame:
+    """``base``: the month's ``payments_base`` when the caller already built it."""
+    base = payments_base(t, period.key) if base is None else base
     carried = (balance_asof(t["ledger_entries"], period.start_instant)
                .select("report_id", F.lit(period.key).alias("month_year"), F.col("carried").alias("previous_negative")))
     detail = settlement_rows(base, carried, config).drop("month_year")
