@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 #: Contractions, words, numbers and other signs with one leading space; then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words kept per worker (about 100 MB), and characters whose words are merged together.
-CACHED_WORDS, BATCH_CHARS = 500_000, 2_000_000
+#: Words kept per worker (about 40 MB), and characters whose words are merged together.
+CACHED_WORDS, BATCH_CHARS = 200_000, 500_000
 
 
 def read_ranks(path: str) -> bytes:
