@@ -43,7 +43,7 @@ def month_percent(part: Column, whole: Column) -> Column:
 
 def to_date_percent(part: Column, whole: Column) -> Column:
     """``round(part / whole, 2) * 100``: round first, so whole percents only."""
-    ratio = F.when(whole == 0, F.lit(None)).otherwise(part / whole).cast("decimal(8,2)")
+    ratio = F.when(whole == 0, F.lit(None)).otherwise(part / whole).cast("decimal(20,2)")
     return (ratio * 100).cast(PERCENT_TYPE)
 
 
@@ -55,9 +55,8 @@ def settlement_percent(part: Column, whole: Column) -> Column:
 
 
 def _truncating_div(num: Column, den: Column) -> Column:
-    """Integer quotient rounded toward zero (SQL ``div``)."""
-    q = num / den
-    return F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q)).cast("long")
+    """Integer quotient rounded toward zero: without its remainder the division is exact."""
+    return ((num - num % den) / den).cast("decimal(20,0)")
 
 
 def signed_amount(col: Column, sign: str) -> Column:

@@ -33,11 +33,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven small.
 
-    One job reads at most ``max_rows + 1`` rows and adds up the bytes of
-    their values; both bounds must hold.
+    One job counts the rows and adds up the bytes of their values, each task
+    for its own part; both bounds must hold.
     """
     width = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
-    stats = (df.limit(max_rows + 1)
+    stats = (df
              .agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes"))
              .collect()[0])
     if stats["rows"] <= max_rows and stats["bytes"] <= max_bytes:
@@ -132,10 +132,10 @@ def select_batch(detail: DataFrame, batches: DataFrame, work_date, date_col: str
                  id_col: str = "header_id") -> DataFrame:
     """Rows of the batch whose date is ``work_date`` (time of day ignored); the greatest id if several.
 
-    The batch id is a one-row aggregate, so broadcasting it is always safe.
+    The batch id is looked up first, so the filter on it reaches the scan of ``detail``.
     """
-    pick = batches.where(F.to_date(F.col(date_col)) == F.lit(work_date)).agg(F.max(id_col).alias("_batch_id"))
-    return detail.join(F.broadcast(pick), detail[id_col] == F.col("_batch_id"), "left_semi")
+    batch_id = batches.where(F.to_date(F.col(date_col)) == F.lit(work_date)).agg(F.max(id_col)).first()[0]
+    return detail.where(F.lit(False) if batch_id is None else F.col(id_col) == F.lit(batch_id))
 
 
 def split_to_rows(df: DataFrame, col: str, sep: str = ",", pos_col: str = "position", item_col: str = "item") -> DataFrame:

@@ -18,7 +18,7 @@ from cardsweep.functions.text import parse_long, prefix_before
 from cardsweep.operators.conform import (LOAD_TIME, apply_defaults, check_constraints, conform_json, conform_types,
                                         continue_identity)
 from cardsweep.operators.relational import broadcast_if_small
-from cardsweep.session import output_root
+from cardsweep.session import new_output
 from cardsweep.sources.tables import SCHEMAS, Tables
 
 # Kind of value each migrated column must hold, in table order.
@@ -31,9 +31,13 @@ ORDER_RENAME = {"payload": "payload_hex"}
 ORIGINAL_COLUMNS = SCHEMAS["legacy_orders"].fieldNames()
 
 
-def conform_legacy_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The migrated orders with real types, NULL placeholders and the failed-column list."""
-    return conform_types(Tables(spark, source_dir)["legacy_orders"], ORDER_SPEC, ORDER_RENAME)
+def conform_legacy_orders(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The migrated orders with real types, NULL placeholders and the failed-column list, as loaded.
+
+    The load also sets aside rows that failed a conversion.  It writes below
+    ``out_dir``, by default in a new folder of the shared output folder.
+    """
+    return load_legacy_orders(spark, source_dir, out_dir or new_output(spark, "legacy_orders"))["orders"]
 
 
 def load_legacy_orders(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, DataFrame]:
@@ -110,7 +114,10 @@ def apply_load_defaults(spark: SparkSession, source_dir: str, as_of: dt.datetime
                           ORDER_RENAME)
     versions = (typed.where(F.col("order_id").isNotNull()).groupBy("order_id")
                 .agg(F.count_distinct("_orig").alias("_versions")))
-    marked = typed.join(versions, "order_id", "left")
+    # Rows without an id match nothing; a hash of the row in its place spreads them over all tasks.
+    versions = versions.withColumnRenamed("order_id", "_id")
+    spread = F.coalesce(F.col("order_id").cast("string"), F.xxhash64("_orig").cast("string"))
+    marked = typed.join(versions, (spread == F.col("_id").cast("string")) & F.col("order_id").isNotNull(), "left").drop("_id")
     out = apply_defaults(marked, {"created_on": LOAD_TIME, "is_active": True, "amount": 0},
                          load_time, changed=F.col("_versions") > 1, created_col="created_on")
     return out.drop("_orig", "_versions")
@@ -136,9 +143,13 @@ def build_fallback_lookup(t: Tables, month_key: int) -> DataFrame:
     by_order = route_lookup(orders, "ORDER", parse_long(F.col("order_id")), "_o")
     by_batch = route_lookup(orders, "BATCH", parse_long(F.col("order_id")), "_b")
     by_fund = route_lookup(orders, "FUNDING", F.col("funding_id"), "_f")
-    joined = (cards.join(by_order, cards["_order_int"] == by_order["_o"], "left")
-              .join(by_batch, cards["_order_int"] == by_batch["_b"], "left")
-              .join(by_fund, cards["client_ref"] == by_fund["_f"], "left"))
+    # Most cards have no funding reference and some no order; the row id in its place spreads them over all tasks.
+    order = F.coalesce("_order_int", "row_id")
+    funding = F.coalesce("client_ref", F.col("row_id").cast("string"))
+    has_order, has_funding = F.col("_order_int").isNotNull(), F.col("client_ref").isNotNull()
+    joined = (cards.join(by_order, (order == F.col("_o")) & has_order, "left")
+              .join(by_batch, (order == F.col("_b")) & has_order, "left")
+              .join(by_fund, (funding == F.col("_f")) & has_funding, "left"))
     ids = joined.select("row_id", "order_id",
                         F.coalesce("_o_prog", "_b_prog", "_f_prog").alias("program_id"),
                         F.coalesce("_o_loc", "_b_loc", "_f_loc").alias("row_loc_id"))
@@ -154,8 +165,3 @@ def build_fallback_lookup(t: Tables, month_key: int) -> DataFrame:
 def fallback_program_lookup(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Program and location of each card of the report month through its order, batch order or funding."""
     return build_fallback_lookup(Tables(spark, source_dir), reporting_period(run_date).key)
-
-
-def legacy_orders_output(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the migration load into the shared work folder and return the conformed table as written."""
-    return load_legacy_orders(spark, source_dir, output_root(spark, "legacy_orders"))["orders"]

@@ -19,10 +19,10 @@ from cardsweep.config import DEFAULT_CONFIG, DEFAULT_RUN_DATE, CloseConfig
 from cardsweep.functions.periods import reporting_period
 from cardsweep.plans.card_detail import build_card_detail_report
 from cardsweep.plans.program_sheet import build_program_report, missing_monthly_totals
-from cardsweep.plans.settlement import (build_payables_export, build_payments_report, build_settlement_report,
+from cardsweep.plans.settlement import (PAYABLE_ORDER, build_payables_export, build_payments_report, build_settlement_report,
                                         payments_base, reports_missing_summary, supplied_summaries)
 from cardsweep.session import output_root
-from cardsweep.sources.sinks import export_csv, export_pages, export_report, read_csv
+from cardsweep.sources.sinks import export_pages, export_report, export_single_csv, read_csv
 from cardsweep.sources.store import AppendStore
 from cardsweep.sources.tables import SCHEMAS, Tables
 
@@ -69,10 +69,11 @@ def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date:
         (SHEETS[1], settlement, "row_no", ["row_no", "report_id"]),
         (SHEETS[2], build_payments_report(t, period, base), None, []),
     ], f"{month}/sheets")
-    export_csv(build_payables_export(t, period, config, base), f"{month}/payables",
-               order_by=["type", "doc_number", "vendor_id", "currency_code"])
+    export_single_csv(build_payables_export(t, period, config, base), f"{month}/payables", PAYABLE_ORDER)
 
-    pages = (read_csv(spark, f"{month}/card_pages").groupBy("page_name")
+    # Column types are not inferred, so a month without cards reads as no pages.
+    page_columns = ", ".join(f"`{c}` string" for c in detail.columns if c != "row_id")
+    pages = (read_csv(spark, f"{month}/card_pages", page_columns).groupBy("page_name")
              .agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(0).alias("_group"), F.col("page_name").alias("_key"),
                      F.concat(F.lit(CARD_SHEET_PREFIX), F.col("page_name")).alias("sheet_name"), "row_count"))

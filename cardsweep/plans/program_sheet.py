@@ -17,6 +17,8 @@ from cardsweep.functions.periods import ReportPeriod, key_month, key_month_start
 from cardsweep.functions.text import parse_long
 from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.operators.reporting import layout_report, subtotals, totals_to_date
+from cardsweep.session import new_output
+from cardsweep.sources.store import AppendStore
 from cardsweep.sources.tables import SCHEMAS, Tables
 
 KEYS = ["client_id", "subprogram_id"]
@@ -187,9 +189,18 @@ def missing_monthly_totals(t: Tables, period: ReportPeriod, as_of: dt.datetime,
     return out
 
 
-def backfill_monthly_totals(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Zero totals rows for dimension keys with no row in the report month, stamped with the run's clock time."""
-    return missing_monthly_totals(Tables(spark, source_dir), reporting_period(run_date), dt.datetime.now())
+def backfill_monthly_totals(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                            out_dir: str | None = None) -> DataFrame:
+    """Append zero totals rows for dimension keys with no row in the report month, and return them.
+
+    Appended rows are kept below ``out_dir`` and count as present, so a rerun
+    with the same folder appends nothing.  Without a folder the run gets a new one.
+    """
+    store = AppendStore(spark, f"{out_dir or new_output(spark, 'monthly_totals')}/appended")
+    t, schema = Tables(spark, source_dir), SCHEMAS["monthly_totals"]
+    t = t.with_table("monthly_totals", store.combined("monthly_totals", t["monthly_totals"]))
+    rows = missing_monthly_totals(t, reporting_period(run_date), dt.datetime.now().replace(microsecond=0))
+    return store.append_and_return("monthly_totals", rows, schema)
 
 
 # Month keys ------------------------------------------------------------------------------

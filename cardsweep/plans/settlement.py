@@ -18,6 +18,8 @@ from cardsweep.functions.periods import ReportPeriod, key_month_start, key_ordin
 from cardsweep.functions.text import format_date, map_codes, normalized_code
 from cardsweep.operators.relational import broadcast_if_small, delete_where, latest_row
 from cardsweep.operators.reporting import layout_report, subtotals
+from cardsweep.session import new_output
+from cardsweep.sources.sinks import export_single_csv
 from cardsweep.sources.tables import Tables
 
 SUMMARY_FIGURES = ["total_cards", "total_load", "total_breakage", "shared_reissue_count", "shared_reissue_total",
@@ -80,6 +82,7 @@ def payments_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 PAYABLE_COLUMNS = ["type", "doc_number", "doc_date", "description", "vendor_id", "shipping_method", "purchases",
                    "currency_code"]
+PAYABLE_ORDER = ["type", "doc_number", "vendor_id", "currency_code"]
 
 
 def payable_rows(base: DataFrame, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -113,9 +116,17 @@ def build_payables_export(t: Tables, period: ReportPeriod, config: CloseConfig =
     return payable_rows(base, config).select(*PAYABLE_COLUMNS)
 
 
-def payables_export(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Accounting export for the report month: invoices and credit memos per document."""
-    return build_payables_export(Tables(spark, source_dir), reporting_period(run_date))
+def payables_export(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                    out_dir: str | None = None) -> DataFrame:
+    """Accounting export for the report month: invoices and credit memos per document.
+
+    The rows are also written as one CSV file below ``out_dir``, by default a
+    new folder of the shared output folder.
+    """
+    period = reporting_period(run_date)
+    rows = build_payables_export(Tables(spark, source_dir), period)
+    export_single_csv(rows, f"{out_dir or new_output(spark, 'payables')}/{period.key}/payables", PAYABLE_ORDER)
+    return rows
 
 
 def payables_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,5 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, name: str) -> str:
-    """A folder for a job's outputs inside the shared checkpoint folder."""
-    return checkpoint_root(spark).rstrip("/") + "/" + name
+    """A folder for a job's outputs that later sessions find again.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, beside Spark's
+    own checkpoints, which get a new subfolder in every session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_root(spark)).rstrip('/')}/{name}"
+
+
+def new_output(spark: SparkSession, name: str) -> str:
+    """An output folder of its own for one run of a job that was given none."""
+    return output_root(spark, f"runs/{name}-{uuid.uuid4().hex}")

@@ -44,6 +44,14 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
+    """One sorted CSV file with one header, for a receiver that takes a single file.
+
+    Only for results bounded by the business, such as one month's documents.
+    """
+    df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:

@@ -7,6 +7,8 @@ protocol: a failed job leaves no partial files behind.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +38,7 @@ class AppendStore:
 
     def appended(self, name: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
         except Exception as exc:  # nothing appended yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], schema)
@@ -45,5 +47,11 @@ class AppendStore:
     def combined(self, name: str, base: DataFrame) -> DataFrame:
         return base.unionByName(self.appended(name, base.schema))
 
+    def append_and_return(self, name: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
+        """Append ``rows`` and return what was appended, read from its own batch of the table."""
+        batch = f"{self.path(name)}/batch={uuid.uuid4().hex}"
+        align_to(rows, schema).write.parquet(batch)
+        return self.spark.read.schema(schema).parquet(batch)
+
     def append(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
-        align_to(rows, schema).write.mode("append").parquet(self.path(name))
+        self.append_and_return(name, rows, schema)

@@ -100,3 +100,12 @@ def test_stream_equals_sequential_and_survives_restart(spark, out_dir):
     assert sorted(map(tuple, resumed.collect()), key=repr) == expected
     again = ClientProgramSync(spark, root, stopped).run()
     assert sorted(map(tuple, again.collect()), key=repr) == expected
+
+
+def test_stream_reads_a_table_folder(spark, sf0001, out_dir):
+    root = os.path.join(out_dir, "tables")
+    for table in ("import_headers", "program_clients", "profile_records"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    file, folder = (sorted(map(tuple, ClientProgramSync(spark, d, os.path.join(out_dir, n)).run().collect()), key=repr)
+                    for d, n in ((sf0001, "file"), (root, "folder")))
+    assert folder == file

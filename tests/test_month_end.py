@@ -60,3 +60,14 @@ def test_sorted_sheet_parts_concatenate_in_order(spark, out_dir):
             seen += [int(r["row_no"]) for r in csv.DictReader(fh)]
     assert seen == list(range(5000))
     assert manifest.collect()[0]["row_count"] == 5000
+
+
+def test_month_without_cards(spark, sf0001, out_dir):
+    out = month_end.run_month_end(spark, sf0001, out_dir, run_date=dt.date(2021, 10, 15)).collect()
+    assert [(r.position, r.sheet_name) for r in out] == list(enumerate(month_end.SHEETS, 1))
+
+
+def test_backfill_appends_once(spark, sf0001, out_dir):
+    from cardsweep.plans import program_sheet
+    assert program_sheet.backfill_monthly_totals(spark, sf0001, out_dir=out_dir).count() > 0
+    assert program_sheet.backfill_monthly_totals(spark, sf0001, out_dir=out_dir).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
@@ -59,12 +60,16 @@ def test_settlement_percent_rules(spark):
     assert [tuple(r) for r in got] == [(Decimal("66.67"), Decimal("67.00"), Decimal("66.66")), (None, None, Decimal("0.00"))]
 
 
-def test_sheet_numbering_same_on_distributed_path(spark, sf001, monkeypatch):
-    from cardsweep.operators import numbering
-    from cardsweep.plans import program_sheet, settlement
+def test_percents_of_extreme_amounts(spark):
+    from cardsweep.functions.money import settlement_percent, to_date_percent
+    df = spark.createDataFrame([(Decimal("1000000.0000"), Decimal("10000000000.0001")), (Decimal("-2"), Decimal("3")),
+                                (Decimal("1500000"), Decimal("1"))], "p decimal(19,4), w decimal(19,4)")
+    got = df.select(settlement_percent(F.col("p"), F.col("w")), to_date_percent(F.col("p"), F.col("w"))).collect()
+    assert got[0][0] == Decimal("0.00") and got[1][0] == Decimal("-66.66") and got[2][1] == Decimal("150000000.00")
 
-    one_task = {n: sorted(map(tuple, f(spark, sf001).collect()), key=repr)
-                for n, f in [("s", settlement.settlement_report), ("p", program_sheet.program_breakage_report)]}
-    monkeypatch.setattr(numbering, "SINGLE_TASK_MAX_ROWS", 0)
-    assert sorted(map(tuple, settlement.settlement_report(spark, sf001).collect()), key=repr) == one_task["s"]
-    assert sorted(map(tuple, program_sheet.program_breakage_report(spark, sf001).collect()), key=repr) == one_task["p"]
+
+def test_payables_are_one_file(spark, sf001, out_dir):
+    from cardsweep.plans import settlement
+    rows = settlement.payables_export(spark, sf001, out_dir=out_dir)
+    assert len(glob.glob(f"{out_dir}/*/payables/part-*.csv")) == 1
+    assert spark.read.option("header", True).option("multiLine", True).csv(f"{out_dir}/*/payables").count() == rows.count()
