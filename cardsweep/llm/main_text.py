@@ -27,7 +27,7 @@ from cardsweep.llm.storage import stored
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|svg|textarea|select|title|iframe)\b.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)
-    |<[!?/][^>]*(?:>|\Z)""", re.S | re.I | re.X)
+    |<[!?/a-z][^>]*(?:>|\Z)""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that run inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
