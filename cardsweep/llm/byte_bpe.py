@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsweep.llm.storage import prepare_workers
+
 #: Contractions, words, numbers and other signs with one leading space; then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept per worker (about 40 MB), and characters whose words are merged together.
@@ -168,6 +170,7 @@ def round_trip(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTER
     ids themselves as binary column ids, little-endian unsigned 32-bit integers.  A null text counts
     as empty and has no tokens; any text of any length is encoded whole.
     """
+    prepare_workers()
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids

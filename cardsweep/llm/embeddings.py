@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsweep.llm.components import connected_components
-from cardsweep.llm.storage import stored
+from cardsweep.llm.storage import prepare_workers, stored
 
 #: Neighbours kept per vector, sort orders of a round, and rows compared as one block.
 NEIGHBOURS, ORDERS, BLOCK = 8, 6, 512
@@ -170,6 +170,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, key: s
     have equally many components.  Null and zero vectors and those with null
     or non-finite components have no links.  Equal vectors are compared once.
     """
+    prepare_workers()
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"))
     usable = rows.filter(_usable(F.col("vector")) & F.col("id").isNotNull())
     vectors = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsweep.llm.storage import prepare_workers
+
 UNKNOWN = "und"
 DIMENSIONS, NGRAM = 1024, 3
 #: Labelled documents per language that the profiles are made from, on average.
@@ -64,6 +66,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     The sample is chosen by a hash of the key.  Tasks sum vectors per
     language; one vector per language reaches the driver.
     """
+    prepare_workers()
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = rows.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_rows"))
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) / 1_000_000
@@ -92,6 +95,7 @@ def language_column(text: Column, profiles: dict[str, list[float]]) -> Column:
     Null texts and texts without letters get ``und`` and 0, as does every
     text when there are no profiles.  Ties go to the first language by name.
     """
+    prepare_workers()
     names = sorted(profiles)
     matrix = np.array([profiles[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsweep.llm.storage import stored
+from cardsweep.llm.storage import prepare_workers, stored
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|svg|textarea|select|title|iframe)\b.*?(?:</\1\s*>|\Z)
@@ -161,6 +161,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     A null or empty page has an empty text.  Pages without a url are read
     without a template.  Repeated rows stay repeated.
     """
+    prepare_workers()
     templates = stored(host_templates(pages, url, html_column), "templates")
     joined = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html_column).alias("page"), _host(url).alias("_host")).join(
         templates, F.col("_host") == F.col("host"), "left")

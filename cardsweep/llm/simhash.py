@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsweep.llm.components import connected_components
-from cardsweep.llm.storage import stored
+from cardsweep.llm.storage import prepare_workers, stored
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 4, 4, 42
 #: Children of a node of the index, and pairs of nodes compared at once.
@@ -45,6 +45,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The text's fingerprint as a long; a null text counts as empty."""
+    prepare_workers()
     @F.pandas_udf("long")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

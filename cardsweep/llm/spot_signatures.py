@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsweep.llm.storage import prepare_workers
+
 #: Common words of English, German, French and Spanish.
 ANCHORS = frozenset("""
     a an and are as at be by for from in is it of on or that the this to was with
@@ -67,6 +69,7 @@ def compared(text: Column, others: Sequence[Column], at_least: float = 0.0) -> C
     signatures.  Null counts as an empty text; two texts without words have
     likeness 1.
     """
+    prepare_workers()
     @F.pandas_udf("fingerprint string, others array<string>, likeness array<double>")
     def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for columns in batches:

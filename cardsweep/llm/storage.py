@@ -3,12 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsweep.session import checkpoint_root
 
 
+#: Rows handed to Python at once.  A row holds a whole text, and several workers share an executor's memory.
+BATCH_ROWS = 1000
+
+
+def prepare_workers() -> None:
+    """Set the active session up for Python functions on texts.
+
+    Batches get at most ``BATCH_ROWS`` rows, and workers on this machine find
+    this library wherever the session was started.
+    """
+    spark = SparkSession.active()
+    rows = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if not 0 < rows <= BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared checkpoint folder that no other run uses."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsweep.llm.storage import prepare_workers
 from cardsweep.llm.byte_bpe import BATCH_CHARS, CACHED_WORDS, SPLIT_PATTERN
 
 
@@ -124,6 +125,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = 1024, t
 
     A null text counts as empty.  Texts of any length are counted whole.
     """
+    prepare_workers()
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = documents.sparkSession.sparkContext.broadcast(file.read())
 

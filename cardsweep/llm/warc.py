@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsweep.llm.storage import fresh_folder, stored
+from cardsweep.llm.storage import fresh_folder, prepare_workers, stored
 
 END = b"\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + END
@@ -90,6 +90,7 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     largest key is stored and the others revisit it; rows that repeat that key
     are all stored.  A null html is an empty payload.
     """
+    prepare_workers()
     run = uuid.uuid4()
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     digests = pages.select(F.col(key).alias("key"), F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
@@ -141,6 +142,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     ``payload`` is null for revisits, and for records whose segments are
     missing or do not add up to their total length; these have complete false.
     """
+    prepare_workers()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     named = ", ".join(f"{n} string" for n in _FIELDS)
 
