@@ -17,6 +17,7 @@ from cardsweep.functions.periods import reporting_period
 from cardsweep.functions.text import parse_long, prefix_before
 from cardsweep.operators.conform import (LOAD_TIME, apply_defaults, check_constraints, conform_json, conform_types,
                                         continue_identity)
+from cardsweep.operators.numbering import assign_row_ids
 from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.session import new_output
 from cardsweep.sources.tables import SCHEMAS, Tables
@@ -37,10 +38,10 @@ def conform_legacy_orders(spark: SparkSession, source_dir: str, out_dir: str | N
     The load also sets aside rows that failed a conversion.  It writes below
     ``out_dir``, by default in a new folder of the shared output folder.
     """
-    return load_legacy_orders(spark, source_dir, out_dir or new_output(spark, "legacy_orders"))["orders"]
+    return write_conformed_orders(spark, source_dir, out_dir or new_output(spark, "legacy_orders"))["orders"]
 
 
-def load_legacy_orders(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def write_conformed_orders(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, DataFrame]:
     """Write the conformed table, the quarantine of rows that failed a conversion, and the violations.
 
     Returns the three outputs read back from where they were written.
@@ -109,18 +110,55 @@ def apply_load_defaults(spark: SparkSession, source_dir: str, as_of: dt.datetime
     their creation time.
     """
     load_time = as_of or dt.datetime.now().replace(microsecond=0)
-    orders = Tables(spark, source_dir)["legacy_orders"]
-    typed = conform_types(orders.withColumn("_orig", F.struct(*ORIGINAL_COLUMNS)), {**ORDER_SPEC, "_orig": "text"},
-                          ORDER_RENAME)
+    typed = conform_with_original(Tables(spark, source_dir)["legacy_orders"])
+    return fill_load_defaults(typed, load_time, "updated_at").drop("_orig")
+
+
+def conform_with_original(orders: DataFrame) -> DataFrame:
+    """The conformed orders with each row as it arrived in the struct column ``_orig``."""
+    return conform_types(orders.withColumn("_orig", F.struct(*ORIGINAL_COLUMNS)), {**ORDER_SPEC, "_orig": "text"},
+                         ORDER_RENAME)
+
+
+def fill_load_defaults(typed: DataFrame, load_time: dt.datetime, stamp_col: str) -> DataFrame:
+    """Column defaults for absent values, and ``stamp_col`` with the time of each row's last change."""
     versions = (typed.where(F.col("order_id").isNotNull()).groupBy("order_id")
                 .agg(F.count_distinct("_orig").alias("_versions")))
     # Rows without an id match nothing; a hash of the row in its place spreads them over all tasks.
     versions = versions.withColumnRenamed("order_id", "_id")
     spread = F.coalesce(F.col("order_id").cast("string"), F.xxhash64("_orig").cast("string"))
     marked = typed.join(versions, (spread == F.col("_id").cast("string")) & F.col("order_id").isNotNull(), "left").drop("_id")
-    out = apply_defaults(marked, {"created_on": LOAD_TIME, "is_active": True, "amount": 0},
-                         load_time, changed=F.col("_versions") > 1, created_col="created_on")
-    return out.drop("_orig", "_versions")
+    return apply_defaults(marked, {"created_on": LOAD_TIME, "is_active": True, "amount": 0}, load_time,
+                          changed=F.col("_versions") > 1, stamp_col=stamp_col, created_col="created_on").drop("_versions")
+
+
+def load_legacy_orders(spark: SparkSession, source_dir: str, load_time: dt.datetime = dt.datetime(2021, 7, 1),
+                       out_dir: str | None = None) -> DataFrame:
+    """Load the migrated orders for use: typed, with defaults and ids, unreadable rows set aside.
+
+    Rows that repeat in every column count once.  Rows with a value that does
+    not convert go to ``quarantine`` with the names of those columns, and
+    constraint violations to ``violations``; both lie beside ``orders`` below
+    ``out_dir``, by default in a new folder of the shared output folder.  Rows
+    without an id get new ones after the greatest id of all rows.  A rerun
+    into the same folder replaces the earlier load.
+    """
+    root = (out_dir or new_output(spark, "loaded_orders")).rstrip("/")
+    orders = Tables(spark, source_dir)["legacy_orders"]
+    typed = fill_load_defaults(conform_with_original(orders.distinct()), load_time, "updated_on")
+    conform_with_original(orders.distinct()).drop("_orig").where(F.size("failed") > 0).write.mode("overwrite").parquet(
+        f"{root}/quarantine")
+    legacy_violations(orders).write.mode("overwrite").parquet(f"{root}/violations")
+
+    usable = typed.where(F.size("failed") == 0)
+    top = orders.agg(F.max(parse_long(F.col("order_id")))).first()[0] or 0
+    order = [F.col(f"_orig.{c}").asc_nulls_first() for c in [*ID_ORDER, "payload"]]
+    numbered = assign_row_ids(usable.where(F.col("order_id").isNull()), order, start=top + 1, id_col="_new_id")
+    columns = [c for c in typed.columns if c not in ("_orig", "failed", "order_id")]
+    (usable.where(F.col("order_id").isNotNull()).select("order_id", *columns)
+     .unionByName(numbered.select(F.col("_new_id").alias("order_id"), *columns))
+     .write.mode("overwrite").parquet(f"{root}/orders"))
+    return spark.read.parquet(f"{root}/orders")
 
 
 # Program and location of a card through its orders ---------------------------------------

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +12,19 @@ from cardsweep.sources.tables import Tables
 
 
 def repeated_keys(df: DataFrame, keys: list[str], spread: dict[str, str] | None = None) -> DataFrame:
-    """Keys held by more than one row: their row count and number of distinct versions (NULLs equal)."""
+    """Keys held by more than one row: their row count and number of distinct versions (NULLs equal).
+
+    The repeated keys are found first, from the key columns alone, so only
+    their rows are compared as a whole.
+    """
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+                .select(*[F.col(k).alias(f"_{k}") for k in keys]))
+    df = df.join(repeated, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_semi")
     whole = F.struct(*[F.col(c) for c in df.columns])
     aggs = [F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole).alias("variant_count")]
     for name, col in (spread or {}).items():
         aggs.append((F.max(col) - F.min(col)).alias(name))
-    return df.groupBy(*keys).agg(*aggs).where("row_count > 1")
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def monthly_totals_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

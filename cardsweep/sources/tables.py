@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
                                 ("shared_reissue_total", MONEY), ("card_fee", MONEY), ("unfunded_card_fee", MONEY),
                                 ("client_reissue_count", L), ("client_reissue_total", MONEY), ("adjustments", MONEY),
                                 ("current_month_breakage", MONEY), ("breakage_owed", MONEY)),
+    # Totals fetched from upstream; the newest answer of a key has the greatest fetch_row_id.
+    "fetched_totals": _schema(("fetch_row_id", L), ("fetched_at", TS), ("client_id", L), ("subprogram_id", L),
+                              ("month_year", I), ("client_name", S), ("subprogram_name", S), ("total_cards", L),
+                              ("total_load", MONEY), ("breakage", MONEY)),
     # Balance postings per report.
     "ledger_entries": _schema(("transaction_id", L), ("report_id", S), ("transaction_date", TS), ("trans_by", S),
                               ("outstanding_balance", MONEY)),
@@ -66,6 +70,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "program_locations": _schema(("row_loc_id", L), ("location_id", S), ("location_name", S), ("program_id", L),
                                  ("program_name", S)),
 }
+# Settlement summaries computed for reports that may lack one.
+SCHEMAS["computed_summaries"] = T.StructType(
+    [*_schema(("summary_id", L), ("computed_at", TS)).fields, *SCHEMAS["report_summaries"].fields])
 
 
 def table_path(source_dir: str, name: str) -> str:

@@ -85,9 +85,22 @@ def test_continue_ids_example(spark):
 
 
 def test_load_writes_quarantine(spark, sf001, out_dir):
-    outs = migration.load_legacy_orders(spark, sf001, out_dir)
+    outs = migration.write_conformed_orders(spark, sf001, out_dir)
     assert outs["orders"].count() == spark.read.parquet(f"{sf001}/legacy_orders.parquet").count()
     q = outs["quarantine"].collect()
     assert q and all(len(r.failed) > 0 for r in q)
     assert outs["quarantine"].count() == outs["orders"].where(F.size("failed") > 0).count()
     assert outs["violations"].count() > 0
+
+
+def test_loaded_orders_are_complete_and_numbered(spark, sf001, out_dir):
+    loaded = migration.load_legacy_orders(spark, sf001, out_dir=out_dir)
+    first = sorted(map(repr, loaded.collect()))
+    raw = spark.read.parquet(f"{sf001}/legacy_orders.parquet")
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    assert loaded.count() + quarantine.count() == raw.distinct().count()
+    assert loaded.where("order_id is null or created_on is null or is_active is null or amount is null").count() == 0
+    top = max(r.order_id or 0 for r in migration.conform_legacy_orders(spark, sf001).collect())
+    new = sorted(r.order_id for r in loaded.where(F.col("order_id") > top).collect())
+    assert new and new == list(range(top + 1, top + 1 + len(new)))
+    assert sorted(map(repr, migration.load_legacy_orders(spark, sf001, out_dir=out_dir).collect())) == first
