@@ -109,3 +109,36 @@ def test_stream_reads_a_table_folder(spark, sf0001, out_dir):
     file, folder = (sorted(map(tuple, ClientProgramSync(spark, d, os.path.join(out_dir, n)).run().collect()), key=repr)
                     for d, n in ((sf0001, "file"), (root, "folder")))
     assert folder == file
+
+
+def test_headers_that_arrive_late_choose_the_file(spark, out_dir):
+    early, late = os.path.join(out_dir, "early"), os.path.join(out_dir, "late")
+    for root in (early, late):
+        os.makedirs(root)
+        _import_folder(spark, root, FILES)
+    expected = _sequential(spark, early)
+    headers = spark.read.schema(SCHEMAS["import_headers"]).parquet(f"{late}/import_headers.parquet")
+    sync = ClientProgramSync(spark, late, os.path.join(out_dir, "state"))
+    # Made-up delay: the rerun of 2021-01-02 (header 4) and the file of 2021-01-03 are announced after their records.
+    sync.tables = sync.tables.with_table("import_headers", headers.where("header_id <= 2"))
+    before = sorted(map(tuple, sync.run().collect()), key=repr)
+    assert [r for r in before if r[:2] == (2, 21)]
+    sync.tables = sync.tables.with_table("import_headers", headers)
+    assert sorted(map(tuple, sync.run().collect()), key=repr) == expected
+
+
+def test_day_split_over_two_files(spark, out_dir):
+    # Made-up day whose records come in two files of one import: the greatest currency wins, then its greatest name.
+    root = os.path.join(out_dir, "imports")
+    os.makedirs(root)
+    _import_folder(spark, root, [(1, dt.date(2021, 1, 1), [(9, 90, "CAD", "A")]), (2, dt.date(2021, 1, 1), [(9, 90, "USD", "B")])])
+    one_header = spark.read.schema(SCHEMAS["import_headers"]).parquet(f"{root}/import_headers.parquet").where("header_id = 1")
+    sync = ClientProgramSync(spark, root, os.path.join(out_dir, "state"))
+    sync.tables = sync.tables.with_table("import_headers", one_header)
+    columns = SCHEMAS["profile_records"].fieldNames()
+    records = spark.read.schema(SCHEMAS["profile_records"]).parquet(f"{root}/profile_records_*.parquet")
+    for batch, currency in enumerate(("CAD", "USD")):
+        part = records.where(f"bin_currency = '{currency}'").selectExpr(*[
+            "1L as header_id" if c == "header_id" else c for c in columns])
+        sync.apply_batch(part, batch)
+    assert [tuple(r)[2:] for r in sync.dimension().where("client_id = 9 and subprogram_id = 90").collect()] == [("USD", "B")]
