@@ -76,6 +76,11 @@ def cards_with_currency(t: Tables, month_key: int | None) -> DataFrame:
     return cards.join(currency, "client_id", "left")
 
 
+def paged_cards(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The cards with their currency and page name, before any profile is looked up."""
+    return paginate(cards_with_currency(t, month_key), "currency", "row_id", config.page_size, within=["month_year"])
+
+
 def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CONFIG,
               with_programs: bool = False) -> DataFrame:
     """Card detail rows with page names; pages are numbered within each month and currency.
@@ -86,9 +91,10 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
     # Pages are numbered before the profile join: the per-range row counts
     # behind the numbering then come from a scan of three card columns, and
     # the profile join runs once, not again for the counts.
-    base = cards_with_currency(t, month_key)
-    cards = paginate(base, "currency", "row_id", config.page_size, within=["month_year"])
-    proxies = base.select("card_proxy").distinct() if month_key is not None else None
+    cards = paged_cards(t, month_key, config)
+    proxies = None
+    if month_key is not None:
+        proxies = t["card_expirations"].where(F.col("month_year") == F.lit(month_key)).select("card_proxy").distinct()
     prof = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS).select(
         "proxy_number", *[F.col(src).alias(dst) for src, dst in zip(PROFILE_FIELDS, REGISTERED)])
     rows = cards.join(prof, cards["card_proxy"] == prof["proxy_number"], "left").select(
@@ -143,19 +149,13 @@ def page_layout(detail: DataFrame) -> DataFrame:
     return detail.select("page_name", F.row_number().over(w).cast("long").alias("line_no"), "row_id")
 
 
-def write_card_pages(detail: DataFrame, out_dir: str) -> DataFrame:
-    """Write one ordered CSV per page under ``out_dir`` and return the layout the files follow."""
-    export_pages(detail, out_dir, "page_name", ["client_name", "row_id"], drop=["row_id"])
-    return page_layout(detail)
-
-
 def export_card_pages(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                       out_dir: str | None = None) -> DataFrame:
     """Write the report month's card pages (a rerun replaces them) and return their line layout."""
-    period = reporting_period(run_date)
-    detail = build_card_detail_report(Tables(spark, source_dir), period)
+    t, period = Tables(spark, source_dir), reporting_period(run_date)
     target = out_dir or output_root(spark, f"card_pages/month_year={period.key}")
-    return write_card_pages(detail, target)
+    export_pages(build_card_detail_report(t, period), target, "page_name", ["client_name", "row_id"], drop=["row_id"])
+    return page_layout(paged_cards(t, period.key))
 
 
 def cards_missing_profile(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
