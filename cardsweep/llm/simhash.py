@@ -6,6 +6,10 @@ they are sorted by Gray rank, which puts similar ones side by side, and every
 16 neighbours are joined under a node that keeps the bits they share.  A pair
 of nodes whose shared bits already differ too often is dropped with all that
 stands below it.  Each task returns links that connect its groups, not all pairs.
+
+A block value that very many fingerprints share is split without losing a
+link: what differs lies outside the block, so the remaining bits are cut into
+d + 1 blocks again, and two fingerprints in reach agree on one of these too.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from cardsweep.llm.storage import prepare_workers, stored
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 4, 4, 42
 #: Children of a node of the index, and pairs of nodes compared at once.
 FANOUT, PAIRS_AT_ONCE = 16, 1 << 21
+#: Fingerprints with one block value above which they must agree on a second block to meet.
+CROWDED = 100_000
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -124,13 +130,36 @@ def spanning_links(groups: np.ndarray, prints: np.ndarray, max_distance: int) ->
     return prints[linked], prints[roots[linked]]
 
 
-def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def _cut(bits: Column, width: int, pieces: int) -> list[tuple[Column, Column]]:
+    """Each of the pieces that ``bits`` is cut into, and the bits left when it is taken out."""
+    edges = [width * i // pieces for i in range(pieces + 1)]
+
+    def low(value: Column, count: int) -> Column:
+        return value.bitwiseAND(F.lit((1 << count) - 1)) if count < 64 else value
+
+    return [(low(F.shiftrightunsigned(bits, lo), hi - lo),
+             low(bits, lo) if hi == width else low(bits, lo).bitwiseOR(F.shiftleft(F.shiftrightunsigned(bits, hi), lo)))
+            for lo, hi in zip(edges, edges[1:])]
+
+
+def _in_blocks(prints: DataFrame, max_distance: int, crowded: int) -> DataFrame:
+    """Fingerprints with the hash of each block they may meet others in; a shared hash only adds comparisons."""
+    pieces = max_distance + 1
+    keyed = prints.select("fingerprint", F.explode(F.array(*[
+        F.struct(F.xxhash64(F.lit(i), piece).alias("block"), rest.alias("rest"))
+        for i, (piece, rest) in enumerate(_cut(F.col("fingerprint"), 64, pieces))])).alias("at")).select(
+        "fingerprint", "at.block", "at.rest")
+    # At most one row for every ``crowded`` rows of ``keyed``, and with 5 blocks never more than 5 * 2^13.
+    full = keyed.groupBy("block").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > crowded)
+    again = F.array(*[F.xxhash64("block", F.lit(i), piece)
+                      for i, (piece, _) in enumerate(_cut(F.col("rest"), 64 - 64 // pieces, pieces))])
+    return keyed.join(F.broadcast(full), "block", "left").select(
+        "fingerprint", F.explode(F.when(F.col("n").isNotNull(), again).otherwise(F.array("block"))).alias("block"))
+
+
+def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded: int = CROWDED) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints (column fingerprint) within ``max_distance`` bits."""
-    blocks = max_distance + 1
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    keys = [F.shiftleft(F.shiftrightunsigned("fingerprint", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)), 8) + F.lit(i)
-            for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]
-    keyed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
+    keyed = _in_blocks(prints, max_distance, crowded)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def links_of(part: pd.DataFrame) -> pd.DataFrame:

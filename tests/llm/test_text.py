@@ -86,6 +86,27 @@ def test_simhash_groups_equal_brute_force(spark):
     assert len(set(label.values())) < len(texts) - 30
 
 
+@pytest.mark.parametrize("distance", [0, 1, 4])
+def test_crowded_simhash_blocks_lose_no_link(spark, distance):
+    rng = random.Random(5)
+    centres = [rng.getrandbits(64) for _ in range(60)]
+    near = [c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 7))) for c in centres for _ in range(4)]
+    prints = sorted({0, 2**64 - 1, *centres, *near})
+    table = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "fingerprint long")
+
+    def groups(links):
+        root = {p: p for p in prints}
+        for a, b in links:
+            old, new = root[a], root[b]
+            root = {p: new if r == old else r for p, r in root.items()}
+        return {frozenset(p for p in prints if root[p] == r) for r in root.values()}
+
+    wanted = groups((a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= distance)
+    for crowded in (0, 3, 1000):
+        links = [(r.a % 2**64, r.b % 2**64) for r in simhash.near_links(table, distance, crowded).collect()]
+        assert groups(links) == wanted
+
+
 def test_fingerprint_bits_follow_sparks_hash(spark):
     text = "The quick brown fox jumps"
     shingles = ["the quick brown fox", "quick brown fox jumps"]
