@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsweep.llm.components import connected_components
-from cardsweep.llm.storage import prepare_workers, stored
+from cardsweep.llm.storage import key_runs, prepare_workers, stored
 
 #: Neighbours kept per vector, sort orders of a round, and rows compared as one block.
 NEIGHBOURS, ORDERS, BLOCK = 8, 6, 512
@@ -40,26 +40,6 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _runs(batches: Iterator[pd.DataFrame], keys: list[str], most: int | None = None) -> Iterator[pd.DataFrame]:
-    """Sorted rows as one frame per key, cut after ``most`` rows."""
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        if not len(held):
-            continue
-        change = (held[keys] != held[keys].shift()).any(axis=1).to_numpy()
-        starts = [*np.flatnonzero(change).tolist(), len(held)]
-        for start, end in zip(starts, starts[1:]):
-            while most and end - start > most:
-                yield held[start:start + most]
-                start += most
-            if end < len(held):
-                yield held[start:end]
-        held = held[start:]
-    if held is not None and len(held):
-        yield held
-
-
 def _first_links(vectors: DataFrame, seed: int) -> DataFrame:
     """The nearest of the neighbours that each vector has in several random sort orders."""
     def orders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,7 +51,7 @@ def _first_links(vectors: DataFrame, seed: int) -> DataFrame:
                     yield part.assign(order=order, place=sides[:, order], salt=np.random.default_rng(seed + order).random(len(part)))
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _runs(batches, ["width", "order"], BLOCK):
+        for block in key_runs(batches, ["width", "order"], BLOCK):
             ids, rows = block["id"].to_numpy(), _unit(block["vector"])
             cosines = rows @ rows.T
             np.fill_diagonal(cosines, -2)
@@ -102,7 +82,7 @@ def _descend(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[np.ndarray] = []
-        for met in _runs(batches, ["pivot"], BLOCK):
+        for met in key_runs(batches, ["pivot"], BLOCK):
             ids, rows = met["id"].to_numpy(), _unit(met["vector"])
             cosines = rows @ rows.T
             np.fill_diagonal(cosines, -2)
@@ -131,7 +111,7 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
                       "vector", "copies"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in _runs(batches, ["component", "low", "high"]):
+        for cell in key_runs(batches, ["component", "low", "high"]):
             rows, copies = _unit(cell["vector"]), cell["copies"].to_numpy()
             linked = rows @ rows.T >= threshold
             np.fill_diagonal(linked, False)

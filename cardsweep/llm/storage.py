@@ -1,10 +1,13 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and batches of rows in Python tasks."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsweep.session import checkpoint_root
@@ -53,3 +56,23 @@ def discard(table: DataFrame) -> None:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         if path.getParent().getName() == root.rsplit("/", 1)[-1]:
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def key_runs(batches: Iterator[pd.DataFrame], keys: list[str], most: int | None = None) -> Iterator[pd.DataFrame]:
+    """Sorted rows as one frame per key, cut after ``most`` rows."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if not len(held):
+            continue
+        change = (held[keys] != held[keys].shift()).any(axis=1).to_numpy()
+        starts = [*np.flatnonzero(change).tolist(), len(held)]
+        for start, end in zip(starts, starts[1:]):
+            while most and end - start > most:
+                yield held[start:start + most]
+                start += most
+            if end < len(held):
+                yield held[start:end]
+        held = held[start:]
+    if held is not None and len(held):
+        yield held

@@ -12,8 +12,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardsweep.llm import byte_bpe, languages, mixing, simhash, token_counts
-from cardsweep.llm.spot_signatures import jaccard, signatures, compared
+from cardsweep.llm import byte_bpe, languages, mixing, simhash, spot_signatures, token_counts
+from cardsweep.llm.spot_signatures import alike_documents, compared, jaccard, signatures
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, key string, fingerprint string, size long"
 #: Made-up texts: odd spaces, repeats, several scripts, special strings, a very long word.
@@ -166,3 +166,29 @@ def test_spot_signatures(odd):
     assert jaccard(a, a) == 1 and jaccard(signatures(""), signatures(" ")) == 1 and jaccard(a, signatures("")) == 0
     rows = odd.select(compared(F.col("text"), [F.col("text"), F.lit("zz yy")]).alias("c")).select("c.*").collect()
     assert all(r.fingerprint == r.others[0] and r.likeness == [1.0, 0.0] for r in rows)
+
+
+@pytest.mark.parametrize("block", [3, 256])
+def test_alike_documents_equal_brute_force(spark, odd, monkeypatch, block):
+    monkeypatch.setattr(spot_signatures, "BLOCK", block)
+    rng = random.Random(8)
+    words = ["the", "of", "a", "und", *[f"w{n}" for n in range(300)]]
+    texts = list(TEXTS)
+    for _ in range(12):  # made-up texts with edited copies and a passage that all share
+        base = "the shared words of every text " .split() + rng.choices(words, weights=[60] * 4 + [1] * 300, k=rng.randrange(20, 160))
+        for edits in (0, 0, 1, 2, 5, 12):
+            copy = list(base)
+            for at in rng.sample(range(len(copy)), edits):
+                copy[at] = rng.choice(words)
+            texts.append(" ".join(copy))
+    sets = [signatures(t or "") for t in texts]
+    linked = {i: {j for j in range(len(texts)) if i != j and jaccard(sets[i], sets[j]) >= 0.8} for i in range(len(texts))}
+    smallest = {i: i for i in linked}
+    for _ in texts:
+        smallest = {i: min([smallest[i], *[smallest[j] for j in linked[i]]]) for i in linked}
+    got = alike_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_links, r.component_id) for r in got} == {i: (len(linked[i]), smallest[i]) for i in linked}
+    assert len(got) == len(texts)
+    if block > 3:
+        assert alike_documents(odd).count() == odd.count()
+        assert alike_documents(odd.limit(0)).count() == 0
