@@ -4,13 +4,16 @@ A first neighbour graph comes from sorting the vectors by random hyperplanes
 and comparing neighbours in that order.  Each round then sends every vector to
 the lists it stands in, where neighbours of neighbours are compared and better
 ones enter the lists.  Links at or above the threshold form groups.  A list
-full of links may hide more, so lists are enlarged to the whole group: all
-members are compared in blocks of bounded size.  An audit compares a sample
-with all vectors, and more rounds follow while it finds links missing.
+full of links may hide more, so its vector is compared with all others, which
+joins groups that are linked behind their members' lists.  Links are then
+counted among all members of a group, in blocks of bounded size.  An audit
+compares a sample with all vectors, and more rounds follow while it finds links
+missing.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,8 @@ from cardsweep.llm.storage import key_runs, prepare_workers, stored
 
 #: Neighbours kept per vector, sort orders of a round, and rows compared as one block.
 NEIGHBOURS, ORDERS, BLOCK = 8, 6, 512
+#: Rows on each side of a cell when chosen vectors are compared with all.
+CELL = 2048
 #: Vectors compared with all others to measure recall, the recall to reach, and rounds at most.
 AUDITED, RECALL, MAX_ROUNDS = 256, 0.98, 5
 _LINKS = "a long, b long, cosine double"
@@ -101,6 +106,64 @@ def _descend(lists: DataFrame, vectors: DataFrame) -> DataFrame:
     return _lists(lists.union(better.distinct()))
 
 
+def _links_by_group(some: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
+    """Columns id, component, other and links: how many vectors of each group a vector of ``some`` is linked with, copies counted.
+
+    ``grouped`` holds all vectors with their component.  Nothing is left out:
+    each vector of ``some`` meets each other vector in one cell.
+    """
+    asked = grouped.join(some.select("id"), "id", "left_semi")
+    rows, columns = (max(1, math.ceil(side.count() / CELL)) for side in (asked, grouped))
+    held = ["id", "component", "vector", "copies"]
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    cells = asked.select("width", block(rows).alias("row"), every(columns).alias("column"), F.lit(True).alias("asked"), *held).union(
+        grouped.select("width", every(rows).alias("row"), block(columns).alias("column"), F.lit(False).alias("asked"), *held))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in key_runs(batches, ["width", "row", "column"]):
+            ours, others = cell[cell["asked"]], cell[~cell["asked"]].sort_values("component")
+            if not len(ours) or not len(others):
+                continue
+            linked = _unit(ours["vector"]) @ _unit(others["vector"]).T >= threshold
+            linked &= ours["id"].to_numpy()[:, None] != others["id"].to_numpy()
+            components, starts = np.unique(others["component"].to_numpy(), return_index=True)
+            links = np.add.reduceat(linked * others["copies"].to_numpy(), starts, axis=1)
+            a, b = np.nonzero(links)
+            yield pd.DataFrame({"id": ours["id"].to_numpy()[a], "component": ours["component"].to_numpy()[a],
+                                "other": components[b], "links": links[a, b]})
+
+    return (cells.repartition("width", "row", "column").sortWithinPartitions("width", "row", "column")
+            .mapInPandas(compare, "id long, component long, other long, links long")
+            .groupBy("id", "component", "other").agg(F.sum("links").alias("links")))
+
+
+def _with_component(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    return vectors.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "vector", "width", "copies", F.coalesce("component", "id").alias("component"))
+
+
+def _joined(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """Groups after joining those that ``found`` (from ``_links_by_group``) links."""
+    joins = stored(found.filter("component <> other").select(F.col("component").alias("a"), F.col("other").alias("b")).distinct(), "joins")
+    if joins.isEmpty():
+        return groups
+    return stored(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(joins)), "vector-groups")
+
+
+def _groups(lists: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Columns node and component of all vectors that the lists link, or that a vector with a list full of links is linked with."""
+    groups = stored(connected_components(lists.filter(F.col("cosine") >= threshold).select("a", "b")), "vector-groups")
+    full = lists.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("cosine").alias("worst")).filter(
+        (F.col("n") >= NEIGHBOURS) & (F.col("worst") >= threshold))
+    return _joined(groups, _links_by_group(full, _with_component(vectors, groups), threshold))
+
+
 def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Columns id and links: how many vectors of its group each vector is linked with, copies counted."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -159,7 +222,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, key: s
     for round_ in range(MAX_ROUNDS):
         first = _first_links(vectors, seed + 100 * round_)
         lists = stored(_descend(stored(_lists(first if lists is None else lists.union(first)), "neighbours"), vectors), "neighbours")
-        groups = stored(connected_components(lists.filter(F.col("cosine") >= threshold).select("a", "b")), "vector-groups")
+        groups = _groups(lists, vectors, threshold)
         counted = stored(_count_links(groups, vectors, threshold), "vector-links")
         if _recall(vectors, counted, threshold) >= RECALL:
             break

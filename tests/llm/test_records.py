@@ -62,6 +62,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i in range(400, 405))
 
 
+def test_dense_groups_that_are_linked_become_one(spark):
+    """Each vector has more near copies than its list holds, and links with all of the other group behind them."""
+    rng = np.random.default_rng(6)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, 0.4
+    vectors = np.repeat(centres, 20, axis=0) + 0.002 * rng.standard_normal((40, 16))
+    out = embeddings.near_duplicate_vectors(spark.createDataFrame(
+        list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")).collect()
+    assert {(r.n_links, r.component_id) for r in out} == {(39, 0)}
+
+
 def test_preference_pairs(spark):
     """Made-up conversations: shared start, equal pair, nulls."""
     turns = [(1, s, t, r, x) for s, last in (("chosen", "good"), ("rejected", "bad"))
