@@ -6,9 +6,12 @@ the lists it stands in, where neighbours of neighbours are compared and better
 ones enter the lists.  Links at or above the threshold form groups.  A list
 full of links may hide more, so its vector is compared with all others, which
 joins groups that are linked behind their members' lists.  Links are then
-counted among all members of a group, in blocks of bounded size.  An audit
-compares a sample with all vectors, and more rounds follow while it finds links
-missing.
+counted among all members of a group, in blocks of bounded size.
+
+An audit compares a sample with all vectors, enlarged until it holds linked
+vectors of many groups, and more rounds follow while links are missing.  If
+links are so rare that only all vectors are sample enough, or are still missing
+after the last round, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from cardsweep.llm.storage import key_runs, prepare_workers, stored
 NEIGHBOURS, ORDERS, BLOCK = 8, 6, 512
 #: Rows on each side of a cell when chosen vectors are compared with all.
 CELL = 2048
-#: Vectors compared with all others to measure recall, the recall to reach, and rounds at most.
+#: Groups whose links are audited, the recall to reach on their average, and rounds before all vectors are compared.
 AUDITED, RECALL, MAX_ROUNDS = 256, 0.98, 5
 _LINKS = "a long, b long, cosine double"
 
@@ -187,22 +190,25 @@ def _count_links(groups: DataFrame, vectors: DataFrame, threshold: float) -> Dat
             .mapInPandas(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")))
 
 
-def _recall(vectors: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Share of the links of a bounded sample of vectors, found by comparing it with all, that ``counted`` has."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "vector", "width").toPandas()
-    by_width = {width: (part["id"].to_numpy(), _unit(part["vector"])) for width, part in sample.groupby("width")}
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for width, part in batch.groupby("width"):
-                if width in by_width:
-                    ids, rows = by_width[width]
-                    linked = (rows @ _unit(part["vector"]).T >= threshold) & (ids[:, None] != part["id"].to_numpy())
-                    yield pd.DataFrame({"id": ids, "links": linked @ part["copies"].to_numpy()})
+def _audit(grouped: DataFrame, threshold: float) -> tuple[float, DataFrame]:
+    """Recall, and the links by group of the sample that it was measured on.
 
-    true = vectors.mapInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("true"))
-    found, there = true.join(counted, "id", "left").agg(F.sum("links"), F.sum("true")).first()
-    return (found or 0) / there if there else 1.0
+    Recall is the share of a vector's links that stay in its group, averaged
+    over the sampled vectors of a group and then over groups, so a large group
+    counts as much as a pair.  It is 1 when the sample is all vectors, since
+    the links found then hold nothing back.
+    """
+    total, size = grouped.count(), CELL
+    while size < total:
+        sample = grouped.select("id").orderBy(F.xxhash64("id", F.lit(1))).limit(size)
+        found = stored(_links_by_group(sample, grouped, threshold), "audit")
+        inside = F.sum(F.when(F.col("component") == F.col("other"), F.col("links")).otherwise(0))
+        groups, recall = (found.groupBy("component", "id").agg((inside / F.sum("links")).alias("recall"))
+                          .groupBy("component").agg(F.avg("recall").alias("recall")).agg(F.count("recall"), F.avg("recall")).first())
+        if groups >= AUDITED:
+            return recall, found
+        size *= 4
+    return 1.0, _links_by_group(grouped, grouped, threshold)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, key: str = "vec_id", vector: str = "embedding",
@@ -223,13 +229,18 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, key: s
         first = _first_links(vectors, seed + 100 * round_)
         lists = stored(_descend(stored(_lists(first if lists is None else lists.union(first)), "neighbours"), vectors), "neighbours")
         groups = _groups(lists, vectors, threshold)
-        counted = stored(_count_links(groups, vectors, threshold), "vector-links")
-        if _recall(vectors, counted, threshold) >= RECALL:
+        grouped = stored(_with_component(vectors, groups), "grouped-vectors")
+        recall, found = _audit(grouped, threshold)
+        if recall >= RECALL:
             break
-    found = (vectors.join(groups, F.col("id") == F.col("node"), "left").join(counted, "id", "left")
+    else:
+        found = _links_by_group(grouped, grouped, threshold)
+    groups = _joined(groups, found)
+    counted = stored(_count_links(groups, vectors, threshold), "vector-links")
+    by_vector = (vectors.join(groups, F.col("id") == F.col("node"), "left").join(counted, "id", "left")
              .select("vector", F.coalesce("component", "id").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = usable.join(found, "vector").select("id", "n_links", "component_id")
+    linked = usable.join(by_vector, "vector").select("id", "n_links", "component_id")
     unusable = ~F.coalesce(_usable(F.col("vector")) & F.col("id").isNotNull(), F.lit(False))
     others = rows.filter(unusable).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))

@@ -73,6 +73,19 @@ def test_dense_groups_that_are_linked_become_one(spark):
     assert {(r.n_links, r.component_id) for r in out} == {(39, 0)}
 
 
+def test_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    """A search that sees few neighbours misses pairs; the large group's many links must not outweigh them."""
+    for name, value in {"ORDERS": 1, "BLOCK": 8, "MAX_ROUNDS": 1, "CELL": 64, "AUDITED": 50}.items():
+        monkeypatch.setattr(embeddings, name, value, raising=False)
+    rng = np.random.default_rng(7)
+    pairs = np.repeat(rng.standard_normal((300, 32)), 2, axis=0) + 0.15 * rng.standard_normal((600, 32))
+    vectors = np.concatenate([pairs, rng.standard_normal(32) + 0.01 * rng.standard_normal((300, 32))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    out = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(spark.createDataFrame(
+        list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")).collect()}
+    assert [out[i] for i in range(900)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+
+
 def test_preference_pairs(spark):
     """Made-up conversations: shared start, equal pair, nulls."""
     turns = [(1, s, t, r, x) for s, last in (("chosen", "good"), ("rejected", "bad"))
