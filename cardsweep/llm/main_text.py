@@ -5,8 +5,8 @@ apart by their path, occur equally often on each page, so tokens with the same
 occurrence vector form an equivalence class.  Classes found on most pages are
 nested by their paths into the host's template.  What stands between template
 tokens are slots: slots that hold the same words on page after page, or mostly
-links, belong to the template and are dropped with all that is nested in
-them.  Tags and names that say what they hold (nav, footer, adverts, comments)
+links, belong to the template and are dropped.  What is nested in them goes
+too, unless an article or varying text stands in it.  Tags and names that say what they hold (nav, footer, adverts, comments)
 are dropped on every page, also where a host has too few pages for a template.
 """
 
@@ -45,10 +45,10 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 MIN_PAGES, SUPPORT, VARIETY, LINKED = 10, 0.5, 0.2, 0.6
 
 
-def page_blocks(page: str | None, dropped: frozenset[int] = frozenset()) -> list[tuple[int, bool, bool, str, int]]:
-    """Blocks of a page: path, whether inside an article or main element, whether beside the text, text, and linked characters.
+def page_blocks(page: str | None, dropped: frozenset[int] = frozenset()) -> list[tuple[list[int], bool, bool, str, int]]:
+    """Blocks of a page: paths from the outermost element to its own, whether inside an article or main element, whether beside the text, text, and linked characters.
 
-    ``dropped`` holds paths of the host's template under which nothing is text.
+    ``dropped`` holds paths of the host's template whose own text, but not what is nested in them, stands beside the text.
     """
     page = page or ""
     stack = [("", 0, False, False)]
@@ -59,7 +59,7 @@ def page_blocks(page: str | None, dropped: frozenset[int] = frozenset()) -> list
         text = " ".join("".join(parts).split())
         if text:
             _, path, main, aside = stack[-1]
-            blocks.append((path, main, aside, text, linked))
+            blocks.append(([entry[1] for entry in stack], main, aside or path in dropped, text, linked))
         parts, linked = [], 0
 
     def add(raw: str) -> None:
@@ -99,7 +99,7 @@ def page_blocks(page: str | None, dropped: frozenset[int] = frozenset()) -> list
         names = " ".join(filter(None, (n for found in NAMES.findall(token[4]) for n in found))).lower() if token[4] else ""
         path = xxhash.xxh64_intdigest(f"{above} {tag} {names}".encode("utf-8", "surrogatepass")) >> 1
         main = main or tag in ("article", "main")
-        aside = (aside or path in dropped or tag in ASIDE and not (main and tag == "header")
+        aside = (aside or tag in ASIDE and not (main and tag == "header")
                  or bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body"))
         stack.append((tag, path, main, aside))
     add(page[at:])
@@ -130,29 +130,34 @@ def host_templates(pages: DataFrame, url: str = "url", html_column: str = "html"
             rows = []
             for host, number, page in zip(batch["host"], batch["number"], batch["page"]):
                 slots: dict[int, list] = {}
-                for path, main, aside, text, linked in page_blocks(page):
-                    slot = slots.setdefault(path, [0, 0, 0, 0, main or aside])
+                for (*above, path), main, aside, text, linked in page_blocks(page):
+                    slot = slots.setdefault(path, [0, 0, 0, 0, main or aside, main and not aside, above])
                     slot[0] += 1
                     slot[1] += len(text)
                     slot[2] += linked
                     slot[3] = zlib.crc32(text.encode("utf-8", "surrogatepass"), slot[3])
                 rows += [(host, number, path, *slot) for path, slot in slots.items()]
-            yield pd.DataFrame(rows, columns=["host", "number", "path", "times", "chars", "linked", "words", "settled"])
+            yield pd.DataFrame(rows, columns=["host", "number", "path", "times", "chars", "linked", "words", "settled", "article", "above"])
 
     rows = pages.select(_host(url).alias("host"), F.monotonically_increasing_id().alias("number"), F.col(html_column).alias("page")).filter("host <> ''")
-    found = rows.mapInPandas(tokens, "host string, number long, path long, times int, chars long, linked long, words long, settled boolean")
+    found = rows.mapInPandas(tokens, "host string, number long, path long, times int, chars long, linked long, words long, settled boolean, "
+                            "article boolean, above array<long>")
     vector = F.xxhash64("number", "times")
     paths = stored(found.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(vector.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftright(vector, 32)).alias("high"),
         F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.approx_count_distinct("words").alias("texts"),
-        F.max("settled").alias("settled")), "page-paths")
+        F.max("settled").alias("settled"), F.max("article").alias("article"), F.first("above").alias("above")), "page-paths")
     sizes = paths.groupBy(F.col("host").alias("_host")).agg(F.max("pages").alias("host_pages"))
-    template = F.col("texts") < F.col("pages") * VARIETY
+    template = ~F.col("settled") & ((F.col("texts") < F.col("pages") * VARIETY) | (F.col("linked") > F.col("chars") * LINKED))
     classes = (paths.groupBy("host", "low", "high", "pages").agg(
-        F.collect_list(F.when(~F.col("settled") & (template | (F.col("linked") > F.col("chars") * LINKED)), F.col("path"))).alias("slots"))
+        F.collect_list(F.when(template, F.col("path"))).alias("slots"))
         .join(sizes, F.col("host") == F.col("_host"))
         .filter((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= F.col("host_pages") * SUPPORT)))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("slots")).alias("dropped"))
+    slots = classes.select("host", F.explode("slots").alias("path"))
+    holding = paths.filter(F.col("article") | ~F.col("settled") & ~template).select("host", F.explode("above").alias("path"))
+    nested = paths.filter(template).select("host", F.col("path").alias("inner"), F.explode("above").alias("path")).join(
+        slots.join(holding, ["host", "path"], "left_anti"), ["host", "path"], "left_semi")
+    return slots.union(nested.select("host", "inner")).groupBy("host").agg(F.collect_set("path").alias("dropped"))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:

@@ -29,6 +29,14 @@ def test_template_slots_are_dropped(spark):
     assert out[7] == "Own words 7 here 7" and out[40] == "" and out[41].startswith("Same on all pages")
 
 
+@pytest.mark.parametrize("element", ["article", "section"])
+def test_loose_template_text_keeps_what_is_nested_beside_it(spark, element):
+    page = f"<html><body>Skip to content<div>Back to top<{element}><p>Own words {{0}}</p></{element}></div></body></html>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(40)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {i: f"Own words {i}" for i in range(40)}
+
+
 def test_archive_round_trip(spark, out_dir):
     long, twin = "é\r\n\r\n" * 60_000, "same words " * 200
     rows = [(1, "http://x/ 1", long), (2, None, twin), (3, "u", twin), (4, "u", twin), (5, "u", None), (6, "u", "short"), (7, "u", "short"), (6, "u", "short")]
