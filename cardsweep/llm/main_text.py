@@ -122,7 +122,8 @@ def host_templates(pages: DataFrame, url: str = "url", html_column: str = "html"
     """Columns host and dropped (paths of slots that belong to the template), for hosts with enough pages.
 
     Articles are never judged by repetition, so a text that many pages of a
-    host carry stays.  Vectors are compared by sums of hashes, one row per
+    host carry stays.  Copies of a whole page count once, so an article does not
+    look like template because its page is repeated.  Vectors are compared by sums of hashes, one row per
     host and path.
     """
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,9 +140,9 @@ def host_templates(pages: DataFrame, url: str = "url", html_column: str = "html"
                 rows += [(host, number, path, *slot) for path, slot in slots.items()]
             yield pd.DataFrame(rows, columns=["host", "number", "path", "times", "chars", "linked", "words", "settled", "article", "above"])
 
-    rows = pages.select(_host(url).alias("host"), F.monotonically_increasing_id().alias("number"), F.col(html_column).alias("page")).filter("host <> ''")
+    rows = pages.select(_host(url).alias("host"), F.xxhash64(html_column).alias("number"), F.col(html_column).alias("page")).filter("host <> ''")
     found = rows.mapInPandas(tokens, "host string, number long, path long, times int, chars long, linked long, words long, settled boolean, "
-                            "article boolean, above array<long>")
+                            "article boolean, above array<long>").distinct()
     vector = F.xxhash64("number", "times")
     paths = stored(found.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(vector.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftright(vector, 32)).alias("high"),

@@ -37,6 +37,14 @@ def test_loose_template_text_keeps_what_is_nested_beside_it(spark, element):
     assert {r.page_id: r.text for r in out} == {i: f"Own words {i}" for i in range(40)}
 
 
+def test_copies_of_pages_do_not_make_an_article_template(spark):
+    page = "<html><body><div>Same on all pages</div><section><p>Own words {0}</p></section></body></html>"
+    articles = [i % 3 for i in range(180)] + list(range(3, 23))
+    rows = [(i, f"http://a.example/{i}", page.format(n)) for i, n in enumerate(articles)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {i: f"Own words {n}" for i, n in enumerate(articles)}
+
+
 def test_archive_round_trip(spark, out_dir):
     long, twin = "é\r\n\r\n" * 60_000, "same words " * 200
     rows = [(1, "http://x/ 1", long), (2, None, twin), (3, "u", twin), (4, "u", twin), (5, "u", None), (6, "u", "short"), (7, "u", "short"), (6, "u", "short")]
