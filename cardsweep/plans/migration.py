@@ -16,7 +16,8 @@ from cardsweep.functions.dates import shift_period
 from cardsweep.functions.periods import reporting_period
 from cardsweep.functions.text import parse_long, prefix_before
 from cardsweep.operators.conform import (LOAD_TIME, apply_defaults, check_constraints, conform_json, conform_types,
-                                        continue_identity)
+                                        continue_identity, fitting_types)
+from cardsweep.operators.json_schema import json_members
 from cardsweep.operators.numbering import assign_row_ids
 from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.session import new_output
@@ -76,9 +77,21 @@ def conform_json_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_id", "channel", "rush", "lines", "first_tag")
 
 
+def migrated_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every text column and target type: how many values are filled, how many fit, and the least misfit."""
+    return fitting_types(Tables(spark, source_dir)["legacy_orders"], {
+        "BIGINT": "integer", "UNSIGNED": "unsigned64", "BOOLEAN": "bit", "DATE": "date", "TIMESTAMP": "timestamp",
+        "DECIMAL": "decimal(19,4)", "DOUBLE": "double", "BINARY": "binary"})
+
+
+def json_attribute_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths, types and row counts of the members in the orders' JSON text; a path with several types has several rows."""
+    return json_members(Tables(spark, source_dir)["legacy_orders"], "attributes")
+
+
 def prior_period_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month, quarter and year starts of every order date, and the prior-period shifts."""
-    typed = conform_legacy_orders(spark, source_dir)
+    typed = conform_types(Tables(spark, source_dir)["legacy_orders"], {"created_on": ORDER_SPEC["created_on"]})
     d = F.col("order_date")
     dates = typed.select(F.to_date("created_on").alias("order_date")).where(d.isNotNull()).distinct()
     return dates.select(

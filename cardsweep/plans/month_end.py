@@ -23,6 +23,7 @@ from cardsweep.plans.settlement import (PAYABLE_ORDER, build_payables_export, bu
                                         payments_base, reports_missing_summary, supplied_summaries)
 from cardsweep.session import output_root
 from cardsweep.sources.sinks import export_pages, export_report, export_single_csv, read_csv
+from cardsweep.sources.snapshots import staged
 from cardsweep.sources.store import AppendStore
 from cardsweep.sources.tables import SCHEMAS, Tables
 
@@ -60,16 +61,16 @@ def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date:
 
     detail = build_card_detail_report(t, period, config)
     export_pages(detail, f"{month}/card_pages", "page_name", ["client_name", "row_id"], drop=["row_id"])
-    # One base (summaries with report and account, broadcasts checked once) for the three outputs.
-    base = payments_base(t, period.key)
-    settlement = build_settlement_report(t, period, config, base).withColumn(
-        "client_names", F.left(F.col("client_names"), F.lit(config.sheet_name_limit)))
-    sheets = export_report(spark, [
-        (SHEETS[0], build_program_report(t, period), "row_no", ["row_no"]),
-        (SHEETS[1], settlement, "row_no", ["row_no", "report_id"]),
-        (SHEETS[2], build_payments_report(t, period, base), None, []),
-    ], f"{month}/sheets")
-    export_single_csv(build_payables_export(t, period, config, base), f"{month}/payables", PAYABLE_ORDER)
+    # One base (summaries with report and account), computed once for the three outputs.
+    with staged(payments_base(t, period.key)) as base:
+        settlement = build_settlement_report(t, period, config, base).withColumn(
+            "client_names", F.left(F.col("client_names"), F.lit(config.sheet_name_limit)))
+        sheets = export_report(spark, [
+            (SHEETS[0], build_program_report(t, period), "row_no", ["row_no"]),
+            (SHEETS[1], settlement, "row_no", ["row_no", "report_id"]),
+            (SHEETS[2], build_payments_report(t, period, base), None, []),
+        ], f"{month}/sheets")
+        export_single_csv(build_payables_export(t, period, config, base), f"{month}/payables", PAYABLE_ORDER)
 
     # Column types are not inferred, so a month without cards reads as no pages.
     page_columns = ", ".join(f"`{c}` string" for c in detail.columns if c != "row_id")

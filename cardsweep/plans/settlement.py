@@ -18,9 +18,10 @@ from cardsweep.functions.periods import ReportPeriod, key_month_start, key_ordin
 from cardsweep.functions.text import format_date, map_codes, normalized_code
 from cardsweep.operators.relational import broadcast_if_small, delete_where, latest_row
 from cardsweep.operators.reporting import layout_report, subtotals
-from cardsweep.session import new_output
+from cardsweep.session import checkpoint_root, new_output
 from cardsweep.sources.sinks import export_single_csv
-from cardsweep.sources.tables import Tables
+from cardsweep.sources.store import AppendStore
+from cardsweep.sources.tables import SCHEMAS, Tables
 
 SUMMARY_FIGURES = ["total_cards", "total_load", "total_breakage", "shared_reissue_count", "shared_reissue_total",
                    "card_fee", "unfunded_card_fee", "client_reissue_count", "client_reissue_total", "adjustments",
@@ -260,6 +261,23 @@ def supplied_summaries(missing: DataFrame, computed: DataFrame) -> DataFrame:
     return computed.join(missing.select("report_id", "month_year"), ["report_id", "month_year"], "left_semi")
 
 
-def backfill_report_summaries(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Reports whose summary for the report month must be computed and appended."""
-    return reports_missing_summary(Tables(spark, source_dir), reporting_period(run_date))
+def backfill_report_summaries(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                              computed: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Reports without a summary for the report month; their ``computed`` summaries are appended.
+
+    Appended rows are kept below ``out_dir``, where the month-end close and
+    later runs find them, so a rerun returns and appends only what is still
+    missing.  Without ``computed`` summaries nothing is written.
+    """
+    t, period, schema = Tables(spark, source_dir), reporting_period(run_date), SCHEMAS["report_summaries"]
+    store = AppendStore(spark, f"{out_dir}/appended") if out_dir else None
+    if store:
+        t = t.with_table("report_summaries", store.combined("report_summaries", t["report_summaries"]))
+    missing = reports_missing_summary(t, period)
+    if computed is None:
+        return missing
+    checkpoint_root(spark)
+    missing = missing.checkpoint()  # as found before the append
+    store = store or AppendStore(spark, f"{new_output(spark, 'report_summaries')}/appended")
+    store.append("report_summaries", supplied_summaries(missing, computed), schema)
+    return missing

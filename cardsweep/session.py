@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,11 @@ def build_session(app_name: str = "cardsweep", master: str | None = None, conf:
     return builder.getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import this library, wherever the session was started."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
@@ -25,14 +25,6 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true"}
 
 
-def stage_table(df: DataFrame, name: str, persist: bool = True) -> DataFrame:
-    """Name an intermediate result for later steps, replacing an earlier one of that name."""
-    if persist:
-        df = df.persist()
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """A CSV folder with a header per file; with ``order_by`` the rows are globally sorted.
 
@@ -71,10 +63,19 @@ def export_pages(df: DataFrame, path: str, page_col: str, order_by: Sequence[str
     ordered.write.mode("overwrite").partitionBy(page_col).options(**CSV_OPTIONS).csv(path)
 
 
-def replace_output(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Write ``df`` so a rerun replaces only the partitions (e.g. the month) it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def replace_output(df: DataFrame, root: str, period_col: str, period_of: Column, period: int | None,
+                   partition_cols: Sequence[str], schema: str) -> DataFrame:
+    """Write ``df`` below ``root`` by period, and return all that lies there, with the columns of ``schema``.
+
+    With a ``period``, ``df`` holds that period's rows, and only its folder is
+    replaced, output that no longer has rows included.  Without one everything is.
+    """
+    root = root.rstrip("/")
+    if period is None:
+        df.withColumn(period_col, period_of).write.mode("overwrite").partitionBy(period_col, *partition_cols).parquet(root)
+    else:
+        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{root}/{period_col}={period}")
+    return df.sparkSession.read.schema(schema).option("basePath", root).parquet(root)
 
 
 def export_report(spark: SparkSession, sheets: list[tuple[str, DataFrame, str | None, Sequence[str]]],
