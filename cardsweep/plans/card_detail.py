@@ -23,6 +23,7 @@ from cardsweep.operators.reporting import page_counts
 from cardsweep.plans.program_sheet import dimension_keys
 from cardsweep.session import output_root
 from cardsweep.sources.sinks import export_pages
+from cardsweep.sources.snapshots import SnapshotStore
 from cardsweep.sources.tables import PROFILE_FIELDS, Tables
 
 REGISTERED = ["registered_first_name", "registered_last_name", "registered_address1", "registered_address2",
@@ -68,6 +69,30 @@ def latest_profiles(profiles: DataFrame, proxies: DataFrame | None = None,
     return wide.join(newest, "proxy_number", "inner").where(F.col("record_id") >= F.col("_newest")).drop("_newest")
 
 
+def refresh_card_profiles(spark: SparkSession, source_dir: str, profile_dir: str, buckets: int = 1024) -> DataFrame:
+    """The newest profile of every card, stored in buckets of card numbers and brought up to date.
+
+    Only records loaded after the last refresh are read and shuffled; the
+    stored profiles stay in their buckets.  ``buckets`` counts when the table
+    is first written.  Card reports that are given the result join it where it lies.
+    """
+    store = SnapshotStore(spark, profile_dir)
+    number, last = map(int, (store.loaded_to() or f"{buckets} {-1 << 63}").split())
+    records = Tables(spark, source_dir)["profile_records"].where(F.col("record_id") > F.lit(last))
+    top = records.agg(F.max("record_id")).first()[0]
+    if top is not None or store.loaded_to() is None:
+        columns = ["proxy_number", "record_id", *PROFILE_FIELDS]
+        rows = latest_profiles(records, columns=PROFILE_FIELDS).select(*columns).repartition(number, "proxy_number")
+        stored = store.latest_bucketed("card_profiles", "proxy_number", number)
+        if stored is not None:
+            old = stored.select("proxy_number", F.struct(*columns).alias("_old"))
+            rows = (old.join(rows.select("proxy_number", F.struct(*columns).alias("_new")), "proxy_number", "full_outer")
+                    .select(F.coalesce("_new", "_old").alias("_row")).select("_row.*"))
+        store.commit({"card_profiles": rows}, f"{number} {last if top is None else top}",
+                     {"card_profiles": ("proxy_number", number)})
+    return store.latest_bucketed("card_profiles", "proxy_number", number)
+
+
 def cards_with_currency(t: Tables, month_key: int | None) -> DataFrame:
     cards = t["card_expirations"]
     if month_key is not None:
@@ -82,9 +107,12 @@ def paged_cards(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_
 
 
 def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CONFIG,
-              with_programs: bool = False) -> DataFrame:
+              with_programs: bool = False, profiles: DataFrame | None = None) -> DataFrame:
     """Card detail rows with page names; pages are numbered within each month and currency.
 
+    ``profiles`` are the newest ones of ``refresh_card_profiles``; without them
+    they are looked up among all profile records.
+
     Program and location stay NULL unless ``with_programs`` looks them up
     through the card's order, batch order or funding request (one month only).
     """
@@ -95,7 +123,8 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
     proxies = None
     if month_key is not None:
         proxies = t["card_expirations"].where(F.col("month_year") == F.lit(month_key)).select("card_proxy").distinct()
-    prof = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS).select(
+    newest = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS) if profiles is None else profiles
+    prof = newest.select(
         "proxy_number", *[F.col(src).alias(dst) for src, dst in zip(PROFILE_FIELDS, REGISTERED)])
     rows = cards.join(prof, cards["card_proxy"] == prof["proxy_number"], "left").select(
         "month_year", "row_id", "client_id", "client_name", "account_ending", "card_proxy",
@@ -114,13 +143,20 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
     return rows
 
 
-def build_card_detail_report(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
-    return card_rows(t, period.key, config).select(*DETAIL_COLUMNS)
+def build_card_detail_report(t: Tables, period: ReportPeriod, config: CloseConfig = DEFAULT_CONFIG,
+                             profiles: DataFrame | None = None) -> DataFrame:
+    return card_rows(t, period.key, config, profiles=profiles).select(*DETAIL_COLUMNS)
+
 
+def card_detail_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                       profile_dir: str | None = None) -> DataFrame:
+    """Card-level detail for the report month, with currency pages.
 
-def card_detail_report(spark: SparkSession, source_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Card-level detail for the report month, with currency pages."""
-    return build_card_detail_report(Tables(spark, source_dir), reporting_period(run_date))
+    Monthly runs give a ``profile_dir``, where the newest profile of every card
+    is kept from run to run, so a report shuffles its own cards only.
+    """
+    profiles = refresh_card_profiles(spark, source_dir, profile_dir) if profile_dir else None
+    return build_card_detail_report(Tables(spark, source_dir), reporting_period(run_date), profiles=profiles)
 
 
 def card_detail_history(spark: SparkSession, source_dir: str) -> DataFrame:

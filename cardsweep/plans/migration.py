@@ -21,6 +21,7 @@ from cardsweep.operators.json_schema import json_members
 from cardsweep.operators.numbering import assign_row_ids
 from cardsweep.operators.relational import broadcast_if_small
 from cardsweep.session import new_output
+from cardsweep.sources.snapshots import SnapshotStore
 from cardsweep.sources.tables import SCHEMAS, Tables
 
 # Kind of value each migrated column must hold, in table order.
@@ -102,6 +103,8 @@ def prior_period_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
         shift_period(d, "quarter", -3, "month").alias("prior_quarter_start"))
 
 
+# A digest of a row as it arrived, which tells it from every other row.
+ORIGINAL_DIGEST = "sha2(to_json(_orig), 256)"
 ID_ORDER = ["unsigned_ref", "created_on", "amount", "program_id", "row_loc_id", "funding_id", "shipped_on",
             "is_active", "attributes", "order_kind"]
 
@@ -153,8 +156,9 @@ def load_legacy_orders(spark: SparkSession, source_dir: str, load_time: dt.datet
     not convert go to ``quarantine`` with the names of those columns, and
     constraint violations to ``violations``; both lie beside ``orders`` below
     ``out_dir``, by default in a new folder of the shared output folder.  Rows
-    without an id get new ones after the greatest id of all rows.  A rerun
-    into the same folder replaces the earlier load.
+    without an id get new ones after the greatest id of all rows.  A load into
+    the same folder replaces the earlier one; rows keep the ids that it gave
+    them, and ids of rows that have gone are not given again.
     """
     root = (out_dir or new_output(spark, "loaded_orders")).rstrip("/")
     orders = Tables(spark, source_dir)["legacy_orders"]
@@ -164,16 +168,32 @@ def load_legacy_orders(spark: SparkSession, source_dir: str, load_time: dt.datet
     legacy_violations(orders).write.mode("overwrite").parquet(f"{root}/violations")
 
     usable = typed.where(F.size("failed") == 0)
-    top = orders.agg(F.max(parse_long(F.col("order_id")))).first()[0] or 0
-    order = [F.col(f"_orig.{c}").asc_nulls_first() for c in [*ID_ORDER, "payload"]]
-    numbered = assign_row_ids(usable.where(F.col("order_id").isNull()), order, start=top + 1, id_col="_new_id")
+    ids = lasting_ids(usable.where(F.col("order_id").isNull()), orders, SnapshotStore(spark, f"{root}/ids"))
     columns = [c for c in typed.columns if c not in ("_orig", "failed", "order_id")]
+    numbered = usable.where(F.col("order_id").isNull()).withColumn("digest", F.expr(ORIGINAL_DIGEST)).join(ids, "digest")
     (usable.where(F.col("order_id").isNotNull()).select("order_id", *columns)
-     .unionByName(numbered.select(F.col("_new_id").alias("order_id"), *columns))
+     .unionByName(numbered.select(F.col("given_id").alias("order_id"), *columns))
      .write.mode("overwrite").parquet(f"{root}/orders"))
     return spark.read.parquet(f"{root}/orders")
 
 
+def lasting_ids(unnumbered: DataFrame, orders: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Columns digest and given_id for rows that arrived without an id; a row keeps its id in later loads.
+
+    New ids follow the greatest id that any load has seen or given, so the id
+    of a row that has gone is not given to another.
+    """
+    given = store.every("given")
+    rows = unnumbered.withColumn("digest", F.expr(ORIGINAL_DIGEST))
+    if given is not None:
+        rows = rows.join(given, "digest", "left_anti")
+    top = max(orders.agg(F.max(parse_long(F.col("order_id")))).first()[0] or 0, int(store.loaded_to() or 0))
+    order = [F.col(f"_orig.{c}").asc_nulls_first() for c in [*ID_ORDER, "payload"]]
+    new = assign_row_ids(rows, order, start=top + 1, id_col="given_id").select("digest", "given_id")
+    store.commit({"given": new}, str(max(top, new.agg(F.max("given_id")).first()[0] or 0)))
+    return store.every("given")
+
+
 # Program and location of a card through its orders ---------------------------------------
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsweep.config import DEFAULT_CONFIG, DEFAULT_RUN_DATE, CloseConfig
 from cardsweep.functions.periods import reporting_period
-from cardsweep.plans.card_detail import build_card_detail_report
+from cardsweep.plans.card_detail import build_card_detail_report, refresh_card_profiles
 from cardsweep.plans.program_sheet import build_program_report, missing_monthly_totals
 from cardsweep.plans.settlement import (PAYABLE_ORDER, build_payables_export, build_payments_report, build_settlement_report,
                                         payments_base, reports_missing_summary, supplied_summaries)
@@ -50,8 +50,12 @@ def backfill(t: Tables, store: AppendStore, period, as_of: dt.datetime, fetched_
 
 def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
                   as_of: dt.datetime | None = None, fetched_totals: DataFrame | None = None,
-                  computed_summaries: DataFrame | None = None, config: CloseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Run the close for the report month of ``run_date`` and return the workbook manifest as written."""
+                  computed_summaries: DataFrame | None = None, config: CloseConfig = DEFAULT_CONFIG,
+                  profile_dir: str | None = None) -> DataFrame:
+    """Run the close for the report month of ``run_date`` and return the workbook manifest as written.
+
+    ``profile_dir`` keeps the cards' newest profiles from close to close (see ``card_detail_report``).
+    """
     period = reporting_period(run_date, config)
     root = out_dir.rstrip("/")
     store = AppendStore(spark, f"{root}/appended")
@@ -59,7 +63,8 @@ def run_month_end(spark: SparkSession, source_dir: str, out_dir: str, run_date:
                  fetched_totals, computed_summaries)
     month = f"{root}/{period.key}"
 
-    detail = build_card_detail_report(t, period, config)
+    profiles = refresh_card_profiles(spark, source_dir, profile_dir) if profile_dir else None
+    detail = build_card_detail_report(t, period, config, profiles)
     export_pages(detail, f"{month}/card_pages", "page_name", ["client_name", "row_id"], drop=["row_id"])
     # One base (summaries with report and account), computed once for the three outputs.
     with staged(payments_base(t, period.key)) as base:

@@ -42,13 +42,16 @@ def client_statements(spark: SparkSession, source_dir: str, month_key: int | Non
                       out_dir: str | None = None) -> DataFrame:
     """Write one statement per active report and month, and return the written rows.
 
-    Statements lie below ``out_dir`` by month, then report; part files in name
-    order hold a statement's cards by client, then row id.  A run for one month
-    replaces that month's statements only, a run without one those of all months.
+    Statements lie below ``out_dir`` by month; part files in name order hold a
+    statement's cards by client, then row id.  A run for one month, whose
+    statements are sent out, gives each report a folder of its own and replaces
+    that month's statements only.  A run for all months replaces everything and
+    keeps a month's statements one after the other in one folder, as one folder
+    for each statement on record would be too many.
     """
     root = out_dir or new_output(spark, "client_statements")
     # Split by range, so the statement of a client with very many cards is written by several tasks.
     order = ["month_year", "report_id", "client_id", "row_id"]
     rows = statement_rows(Tables(spark, source_dir), month_key).repartitionByRange(*order).sortWithinPartitions(*order)
-    return replace_output(rows.withColumn("report", F.col("report_id")), root, "month", F.col("month_year"), month_key,
+    return replace_output(rows.withColumn("report", F.lit("all") if month_key is None else F.col("report_id")), root, "month", F.col("month_year"), month_key,
                           ["report"], STATEMENT_SCHEMA).select(*STATEMENT_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
@@ -37,6 +38,18 @@ def test_stream_matches_reference_sql(spark, sf001):
     assert_same_rows(stream_client_program_sync(spark, sf001), sf001, "stream_client_program_sync")
 
 
+def test_replaced_files_start_the_stream_anew(spark, sf001, sf0001, out_dir):
+    def copy(source: str) -> None:
+        for name in ("import_headers", "profile_records", "program_clients"):
+            shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(out_dir, f"{name}.parquet"))
+
+    copy(sf001)
+    first = stream_client_program_sync(spark, out_dir).count()
+    assert stream_client_program_sync(spark, out_dir).count() == first
+    copy(sf0001)
+    assert_same_rows(stream_client_program_sync(spark, out_dir), sf0001, "stream_client_program_sync")
+
+
 def test_sync_twice_changes_nothing(spark, sf001):
     t = Tables(spark, sf001)
     once = dimension.build_sync(t, dt.date(2021, 3, 1))
