@@ -5,7 +5,7 @@ batch that have not been seen yet are laid out in one sequence of byte
 symbols, and an inverted index lists, for each merge rank, the positions of
 the pairs it joins.  Merges are applied in rank order; a merge looks up only
 the two pairs beside it and adds them to the index.  Known words are kept in
-a bounded cache, so common words are merged once per worker.
+a bounded cache from which recurring words do not go, so a worker merges them once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,36 @@ from cardsweep.llm.storage import prepare_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words kept per worker (about 40 MB), and characters whose words are merged together.
 CACHED_WORDS, BATCH_CHARS = 200_000, 500_000
+#: Words whose ids a worker keeps (about 100 MB).
+KEPT_IDS = 500_000
+# Code points that the regex package takes for letters and numbers, but the tokenizer library's older Unicode tables do not.
+LATER_LETTERS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 "
+    "16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 "
+    "1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 "
+    "1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F")
+LATER_NUMBERS = (
+    "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6")
+
+# For texts of Latin letters, Python's own expressions split alike in half the time.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r" \t-\r\x85\xa0"
+_LATIN_TEXT = re.compile("[\t\n\r -~\xa0-ɏ]*").fullmatch
+_LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+                          rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+").findall
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Cuts a text into words as the tokenizer library does with ``pattern``."""
+    def known(kind: str, later: str) -> str:
+        ranges = "".join("-".join(f"\\U{int(end, 16):08X}" for end in part.split("-")) for part in later.split())
+        return rf"[\p{{{kind}}}--[{ranges}]]"
+
+    words = regex.compile("(?V1)" + pattern.replace(r"\p{L}", known("L", LATER_LETTERS))
+                          .replace(r"\p{N}", known("N", LATER_NUMBERS))).findall
+    if pattern != SPLIT_PATTERN:
+        return words
+    return lambda text: _LATIN_WORDS(text) if _LATIN_TEXT(text) else words(text)
 
 
 def read_ranks(path: str) -> bytes:
@@ -43,8 +74,9 @@ class MergeReplay:
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(pattern).findall
+        self.split = splitter(pattern)
         self.known: dict[str, bytes] = {}
+        self.recurring: set[str] = set()
         #: Stands after each word; no pair holds it.  Pairs are keyed by left * span + right.
         self.end = max(self.tokens) + 1
         self.span = self.end + 1
@@ -120,11 +152,16 @@ class MergeReplay:
         return [ids[4 * a:4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
 
     def learn(self, words: set[str]) -> None:
-        """Put the ids of new words in the cache, as little-endian unsigned 32-bit integers."""
-        new = list(words - self.known.keys())
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(words)
+        """Put the ids of new words in the cache, as little-endian unsigned 32-bit integers.
+
+        When the cache is full, the words that came in several batches stay.
+        """
+        new = words - self.known.keys()
+        self.recurring |= words - new
+        if len(self.known) + len(new) > KEPT_IDS:
+            stay = self.recurring if len(self.recurring) < KEPT_IDS // 2 else words - new
+            self.known = {word: self.known[word] for word in stay}
+            self.recurring = set()
         encoded = [word.encode("utf-8", "surrogatepass") for word in new]
         to_merge = []
         for word, raw in zip(new, encoded):

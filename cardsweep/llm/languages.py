@@ -125,15 +125,18 @@ def held_out(key: Column, folds: int = 5) -> Column:
 def with_known_language(documents: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
     """The documents whose language can be told; texts that are null or have no letters go.
 
-    The profiles come from the labels that the documents carry.  If no row
-    has a label, every text with a letter stays.
+    The profiles come from the labels that the documents carry, and documents
+    without a label get the predicted one.  If no row has a label, every text
+    with a letter stays as it is.
     """
     profiles = learn_profiles(documents, text, lang, key)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
     if not profiles:
         return documents.filter(F.col(text).rlike(r"\p{L}"))
     return (documents.select(row, language_column(F.col(text), profiles).alias("_found"))
-            .filter(F.col("_found.lang_pred") != UNKNOWN).select("_row.*"))
+            .filter(F.col("_found.lang_pred") != UNKNOWN)
+            .select(*[(F.coalesce(f"_row.`{lang}`", "_found.lang_pred") if c == lang else F.col(f"_row.`{c}`")).alias(c)
+                      for c in documents.columns]))
 
 
 def identify_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

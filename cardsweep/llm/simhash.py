@@ -211,18 +211,22 @@ def one_per_group(documents: DataFrame, key: str = "doc_id", text: str = "text",
                   shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents without near-duplicates: each group keeps its row with the smallest key.
 
-    Of rows that repeat this key one stays.  A group in which no row has a
-    key keeps one of its rows.
+    Of rows that repeat this key in one group one stays.  A group in which no
+    row has a key keeps one of its rows.
     """
     groups = stored(_grouped(documents, key, text, shingle_words, max_distance), "groups")
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row")
-    keyed = documents.select(F.col(key).alias("_key"), row).join(
-        groups.filter("key = component_id").select(F.col("key").alias("_key")), "_key", "left_semi")
-    keyless = documents.filter(F.col(key).isNull()).select(
-        fingerprint_column(F.col(text), shingle_words).alias("fingerprint"), row).join(
-        groups.filter("component_id is null").select("fingerprint", "component").distinct(), "fingerprint")
-    return keyed.dropDuplicates(["_key"]).select("_row.*").union(
-        keyless.dropDuplicates(["component"]).select("_row.*"))
+    chosen = groups.filter("key = component_id").groupBy(F.col("key").alias("_key")).agg(
+        F.min("component").alias("_least"), F.max("component").alias("_most"))
+    keyed = documents.select(F.col(key).alias("_key"), row).join(chosen.filter("_least = _most"), "_key", "left_semi")
+    # Rows without a key, and those whose key stands for several groups, are told apart by their texts.
+    shared = chosen.filter("_least <> _most").select("_key")
+    others = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), row)
+    others = others.filter("_key is null").union(others.join(shared, "_key", "left_semi"))
+    prints = groups.filter("component_id <=> key").select(F.col("key").alias("_group_key"), "fingerprint", "component").distinct()
+    told = others.select("_key", fingerprint_column(F.col("_text"), shingle_words).alias("fingerprint"), "_row").join(
+        prints, "fingerprint").filter("_key <=> _group_key")
+    return keyed.dropDuplicates(["_key"]).select("_row.*").union(told.dropDuplicates(["component"]).select("_row.*"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

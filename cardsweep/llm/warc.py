@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import datetime
+import gzip
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -119,8 +120,11 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 
 def parse_records(compressed: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of a gzipped file."""
-    data, at = zlib.decompress(compressed, 31), 0
+    """Header fields (names in lower case) and block of each record of a gzipped file.
+
+    The file may be compressed as a whole or, as is usual, record by record.
+    """
+    data, at = gzip.GzipFile(fileobj=io.BytesIO(compressed)).read(), 0
     while at < len(data):
         head = data.index(END, at)
         fields = dict(line.split(": ", 1) for line in data[at:head].decode("utf-8", "surrogatepass").split("\r\n")[1:])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import uuid
+
 import numpy as np
 import pytest
 
@@ -111,3 +114,14 @@ def test_preference_pairs(spark):
     one = sorted((r.turn, r.part, r.rendered[r.trained_from:r.trained_to] if r.trained_to else None) for r in out if r.pair_id == 1)
     assert one == [(0, "prompt", None), (1, "prompt", None), (2, "prompt", None), (3, "chosen", "good"), (3, "rejected", "bad")]
     assert [r.part for r in out if r.pair_id == 2] == ["prompt"] and [r.part for r in out if r.pair_id is None] == ["chosen"]
+
+
+def test_records_compressed_one_by_one(spark, out_dir):
+    """WARC files usually hold one gzip member for each record."""
+    page = {"key": "1", "url": "http://a.example/", "payload": b"<p>x</p>", "digest": "00" * 20}
+    run = uuid.uuid4()
+    records = [record for number in range(3) for record in warc.page_records(
+        number, page["key"], page["url"], page["payload"], page["digest"], None, 1 << 16, run)]
+    members = b"".join(gzip.compress(record + warc.END) for record in records)
+    assert len(list(warc.parse_records(members))) == 3
+    assert list(warc.parse_records(members)) == list(warc.parse_records(gzip.compress(b"".join(r + warc.END for r in records))))

@@ -43,6 +43,25 @@ def test_ids_equal_tiktoken():
         assert replay.decode(ids) == text.encode()
 
 
+def test_letters_of_later_unicode_versions():
+    """One letter or number of every range that only the regex package knows, between others."""
+    replay = byte_bpe.MergeReplay(byte_bpe.read_ranks(byte_bpe.multilingual_ranks()))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=replay.ranks, special_tokens={})
+    later = [chr(int(part.split("-")[0], 16)) for part in (byte_bpe.LATER_LETTERS + " " + byte_bpe.LATER_NUMBERS).split()]
+    texts = [f"{a}{c}{b}" for c in later for a, b in (("a", "a"), ("1", "1"), (" §", "§"))]
+    for text, ids in zip(texts, replay.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
+def test_ids_do_not_depend_on_the_cache(monkeypatch):
+    texts = random_texts(300) * 3
+    replay = byte_bpe.MergeReplay(byte_bpe.read_ranks(byte_bpe.multilingual_ranks()))
+    whole = list(replay.encode(texts))
+    monkeypatch.setattr(byte_bpe, "KEPT_IDS", 200)
+    monkeypatch.setattr(byte_bpe, "BATCH_CHARS", 300)
+    assert list(byte_bpe.MergeReplay(byte_bpe.read_ranks(byte_bpe.multilingual_ranks())).encode(texts)) == whole
+
+
 def test_counts_equal_tokenizers():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
@@ -124,6 +143,12 @@ def test_one_document_stays_per_group(odd):
     assert simhash.one_per_group(odd.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_key_all_stay(spark):
+    texts = ["one two three four five", "six seven eight nine ten", "six seven eight nine ten", "a b c d e f g"]
+    df = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[1]), (3, texts[3])], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_per_group(df).collect())) == [(1, texts[0]), (1, texts[1]), (3, texts[3])]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "b", "c", None, "a", "a"])) for i in range(1500)]
@@ -156,6 +181,8 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_texts_without_letters_have_no_language(odd):
     kept = sorted(r.doc_id for r in languages.with_known_language(odd).select("doc_id").collect())
     assert kept == [3, 4, 4, 5, 6, 7, 8, 10]
+    assert languages.with_known_language(odd).columns == odd.columns
+    assert languages.with_known_language(odd).filter("lang is null").isEmpty()
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     assert languages.with_known_language(unlabelled).count() == len(kept)
 
