@@ -104,14 +104,6 @@ def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], assignm
     return out.select(*target.columns)
 
 
-def asof_lookup(df: DataFrame, history: DataFrame, on: Sequence[str], time_col: str, cutoff,
-                tie_break: Sequence[str] = (), value_cols: Sequence[str] = ()) -> DataFrame:
-    """Attach each key's last ``history`` row at or before one ``cutoff``."""
-    eligible = history.where(F.col(time_col) <= F.lit(cutoff)).select(*on, time_col, *tie_break, *value_cols)
-    last = latest_row(eligible, on, [time_col, *tie_break])
-    return df.join(last, list(on), "left")
-
-
 def not_in(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """SQL ``key NOT IN (SELECT other_key FROM other)``, NULL rules included.
 

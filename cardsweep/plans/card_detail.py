@@ -18,7 +18,7 @@ from cardsweep.functions.money import MONEY_TYPE
 from cardsweep.functions.periods import ReportPeriod, key_month, key_ordinal, key_year, reporting_period
 from cardsweep.functions.text import format_date, prefix_before
 from cardsweep.operators.numbering import number_by_key, paginate
-from cardsweep.operators.relational import broadcast_if_small
+from cardsweep.operators.relational import add_null_columns, broadcast_if_small, latest_with_ties
 from cardsweep.operators.reporting import page_counts
 from cardsweep.plans.program_sheet import dimension_keys
 from cardsweep.session import output_root
@@ -126,13 +126,13 @@ def card_rows(t: Tables, month_key: int | None, config: CloseConfig = DEFAULT_CO
     newest = latest_profiles(t["profile_records"], proxies, PROFILE_FIELDS) if profiles is None else profiles
     prof = newest.select(
         "proxy_number", *[F.col(src).alias(dst) for src, dst in zip(PROFILE_FIELDS, REGISTERED)])
-    rows = cards.join(prof, cards["card_proxy"] == prof["proxy_number"], "left").select(
+    found = cards.join(prof, cards["card_proxy"] == prof["proxy_number"], "left")
+    rows = add_null_columns(found, {"program": "string", "location": "string"}).select(
         "month_year", "row_id", "client_id", "client_name", "account_ending", "card_proxy",
         format_date(F.col("created_at"), "slash_et").alias("created"), "currency", "value_load", "breakage",
         format_date(F.col("expires_at"), "slash_et").alias("expiration"),
         prefix_before(F.col("address3")).alias("order_id"),
-        F.lit(None).cast("string").alias("program"), F.lit(None).cast("string").alias("location"),
-        *PROFILE_FIELDS, "client_key", "client_unique_id", "comment", "payment_ref", *REGISTERED, "page_name")
+        "program", "location", *PROFILE_FIELDS, "client_key", "client_unique_id", "comment", "payment_ref", *REGISTERED, "page_name")
     if with_programs and month_key is not None:
         from cardsweep.plans.migration import build_fallback_lookup
 
@@ -208,6 +208,19 @@ def latest_card_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_profiles(Tables(spark, source_dir)["profile_records"])
 
 
+def tied_card_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards with several records for the day of their latest change: how many, and how many different contents.
+
+    Where the contents differ, the day alone does not tell which profile is
+    current; reports take the one that was loaded last.
+    """
+    p = Tables(spark, source_dir)["profile_records"].where("proxy_number IS NOT NULL AND changed_at IS NOT NULL")
+    days = p.select("proxy_number", F.to_date("changed_at").alias("changed_on"), *PROFILE_FIELDS)
+    return (latest_with_ties(days, ["proxy_number"], ["changed_on"]).groupBy("proxy_number", "changed_on")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(F.struct(*PROFILE_FIELDS)).alias("variant_count"))
+            .where("row_count > 1"))
+
+
 def number_card_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consecutive sequence over all expired-card rows: calendar month, then row id."""
     cards = Tables(spark, source_dir)["card_expirations"].select("row_id", "month_year")

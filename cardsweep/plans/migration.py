@@ -16,7 +16,7 @@ from cardsweep.functions.dates import shift_period
 from cardsweep.functions.periods import reporting_period
 from cardsweep.functions.text import parse_long, prefix_before
 from cardsweep.operators.conform import (LOAD_TIME, apply_defaults, check_constraints, conform_json, conform_types,
-                                        continue_identity, fitting_types)
+                                        continue_identity, fitting_types, repeated_key_sets)
 from cardsweep.operators.json_schema import json_members
 from cardsweep.operators.numbering import assign_row_ids
 from cardsweep.operators.relational import broadcast_if_small
@@ -69,6 +69,13 @@ def legacy_constraint_violations(spark: SparkSession, source_dir: str) -> DataFr
     return legacy_violations(Tables(spark, source_dir)["legacy_orders"])
 
 
+def candidate_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values of the column sets that could identify a migrated order, before one is declared its key."""
+    orders = Tables(spark, source_dir)["legacy_orders"].withColumn("order_number", parse_long(F.col("order_id")))
+    return repeated_key_sets(orders, {"order": ["order_number"], "order_version": ["order_number", "amount"],
+                                      "reference": ["unsigned_ref"], "funding": ["order_kind", "funding_id"]})
+
+
 def conform_json_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel, rush flag, line count and first tag from the orders' JSON text."""
     orders = Tables(spark, source_dir)["legacy_orders"]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsweep.functions.money import MONEY_TYPE
+from cardsweep.functions.periods import audit_time
 from cardsweep.operators.relational import broadcast_if_small, latest_row, null_safe_on
 from cardsweep.plans.settlement import active_reports, balances_at_month_starts
 from cardsweep.session import new_output
@@ -34,8 +35,7 @@ def load_fetched_totals(spark: SparkSession, source_dir: str, out_dir: str | Non
     have = store.combined("monthly_totals", t["monthly_totals"]).select(*TOTAL_KEYS)
     newest = latest_row(t["fetched_totals"].drop("fetched_at"), TOTAL_KEYS, ["fetch_row_id"])
     rows = newest.join(have, null_safe_on(newest, have, TOTAL_KEYS), "left_anti")
-    clock = as_of or dt.datetime.now().replace(microsecond=0)
-    return store.append_and_return("monthly_totals", rows.withColumn("inserted_at", F.lit(clock)), schema)
+    return store.append_and_return("monthly_totals", rows.withColumn("inserted_at", audit_time(as_of)), schema)
 
 
 def load_computed_summaries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsweep.config import DEFAULT_CONFIG
+
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -25,17 +27,6 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true"}
 
 
-def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
-    """A CSV folder with a header per file; with ``order_by`` the rows are globally sorted.
-
-    A sorted output is range-partitioned, so many tasks write it and the part
-    files, taken in name order, hold the rows in order.  Nothing funnels the
-    whole result through one task.
-    """
-    out = df.orderBy(*order_by) if order_by else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
 def export_single_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """One sorted CSV file with one header, for a receiver that takes a single file.
 
@@ -51,9 +42,20 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
-def export_pages(df: DataFrame, path: str, page_col: str, order_by: Sequence[str], drop: Sequence[str] = ()) -> None:
+def keep_private(spark: SparkSession, path: str) -> None:
+    """Let only the folder's owner read it, where the file system has permissions."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setPermission(
+        folder, jvm.org.apache.hadoop.fs.permission.FsPermission("700"))
+
+
+def export_pages(df: DataFrame, path: str, page_col: str, order_by: Sequence[str], drop: Sequence[str] = (),
+                 sensitive: Sequence[str] = DEFAULT_CONFIG.sensitive_columns) -> None:
     """One sorted CSV per non-empty page under ``path/page_col=<page>/``; a rerun replaces them all.
 
+    Pages with a ``sensitive`` column are for the folder's owner only.
+
     Each page is hashed to a single task, so a page is one file; the sort
     within the task is what the writer keeps.  Pages are bounded by the page
     size, so no task holds more than one page's worth of rows per page.
@@ -61,6 +63,8 @@ def export_pages(df: DataFrame, path: str, page_col: str, order_by: Sequence[str
     ordered = (df.repartition(page_col).sortWithinPartitions(page_col, *[F.col(c).asc_nulls_first() for c in order_by])
                .drop(*drop))
     ordered.write.mode("overwrite").partitionBy(page_col).options(**CSV_OPTIONS).csv(path)
+    if set(sensitive) & set(ordered.columns):
+        keep_private(df.sparkSession, path)
 
 
 def replace_output(df: DataFrame, root: str, period_col: str, period_of: Column, period: int | None,

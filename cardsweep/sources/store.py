@@ -21,11 +21,6 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
                        for f in schema.fields])
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """The target with ``rows`` appended (rows may carry a subset of the columns)."""
-    return target.unionByName(align_to(rows, target.schema))
-
-
 class AppendStore:
     """Rows appended to named tables, kept under one root folder."""
 

@@ -34,6 +34,8 @@ def test_month_end_manifest_and_rerun(spark, sf001, out_dir):
     assert spark.read.parquet(os.path.join(out_dir, "appended", "monthly_totals")).count() == n
     pages = glob.glob(os.path.join(month, "card_pages", "page_name=*"))
     assert len(pages) == n_pages
+    # The pages hold the card holders' identifier, which is for the owner of the folder alone.
+    assert os.stat(os.path.join(month, "card_pages")).st_mode & 0o077 == 0
 
 
 def test_remote_table_scan_local(spark, sf001):

@@ -13,7 +13,8 @@ from cardsweep.functions.text import parse_long
 from cardsweep.operators.conform import convert, declared_kind
 from cardsweep.operators.deliveries import merge_delivery
 from cardsweep.operators.json_schema import json_members
-from cardsweep.plans import card_detail, dimension, dimension_changes, migration, month_end, settlement, statements, upstream_loads
+from cardsweep.plans import (balances, card_detail, dimension, dimension_changes, migration, month_end, quality, settlement,
+                             statements, upstream_loads)
 from cardsweep.sources.snapshots import SnapshotStore
 from cardsweep.sources.tables import Tables
 from tests.helpers import assert_same_rows, normalized
@@ -34,6 +35,12 @@ def test_a_failed_version_leaves_the_one_before(spark, out_dir):
     assert (store.latest("t").count(), store.every("t").count(), store.latest("u").count()) == (4, 7, 1)
 
 
+@pytest.mark.parametrize("job", [card_detail.tied_card_profiles, migration.candidate_order_keys, migration.migrated_column_types,
+                                 balances.roll_forward_balances, quality.report_completeness], ids=lambda job: job.__name__)
+def test_matches_reference_sql(spark, sf001, job):
+    assert_same_rows(job(spark, sf001), sf001, job.__name__)
+
+
 def test_days_build_on_each_other(spark, sf0001, out_dir):
     days = [dt.date(2019, 1, 2), dt.date(2019, 1, 3), dt.date(2019, 1, 4)]
     by_hand = None
