@@ -8,7 +8,7 @@ row per turn, so a conversation of any length never has to fit into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: What stands before the role, between role and text, and after the text of a turn.
@@ -50,3 +50,22 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
         F.concat(opening, words, F.lit(CLOSING)).alias("rendered"),
         F.when(trained, F.length(opening)).alias("trained_from"),
         F.when(trained, F.length(opening) + F.length(words)).alias("trained_to"))
+
+
+def answered_turns(pairs: DataFrame) -> DataFrame:
+    """Turns of both sides of every pair, for ``format_preferences``.
+
+    ``pairs`` has pair_id, turns (role and text of the conversation so far),
+    and the answers chosen and rejected, which become the assistant's last turn.
+    """
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("answer")) for side in ("chosen", "rejected")])
+    answer = F.array(F.struct(F.lit("assistant").alias("role"), F.col("at.answer").alias("text")))
+    before = F.coalesce("turns", F.array().cast("array<struct<role string, text string>>"))
+    return (pairs.select("pair_id", "turns", F.explode(sides).alias("at"))
+            .select("pair_id", "at.side", F.posexplode(F.concat(before, answer)).alias("turn", "said"))
+            .select("pair_id", "side", "turn", "said.role", "said.text"))
+
+
+def format_judged_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every judged pair of answers as prompt and masked completions; pairs that were judged again stand as judged each time."""
+    return format_preferences(answered_turns(spark.read.parquet(f"{sf_dir}/answer_preferences.parquet")))

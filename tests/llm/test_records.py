@@ -125,3 +125,18 @@ def test_records_compressed_one_by_one(spark, out_dir):
     members = b"".join(gzip.compress(record + warc.END) for record in records)
     assert len(list(warc.parse_records(members))) == 3
     assert list(warc.parse_records(members)) == list(warc.parse_records(gzip.compress(b"".join(r + warc.END for r in records))))
+
+
+def test_judged_answers(spark):
+    """Made-up pairs: two answers, equal answers, no turns before them, and null answers."""
+    rows = [(1, [("user", "Hi"), ("assistant", None), ("user", "?")], "yes", "no"), (2, [("user", "Hi")], "same", "same"),
+            (3, None, "a", None), (4, [], None, None)]
+    pairs = spark.createDataFrame(rows, "pair_id long, turns array<struct<role string, text string>>, chosen string, rejected string")
+    out = preferences.format_preferences(preferences.answered_turns(pairs)).collect()
+    found = {}
+    for row in sorted(out, key=lambda r: (r.pair_id, r.turn)):
+        text = row.rendered[row.trained_from:row.trained_to] if row.trained_from is not None else None
+        found.setdefault((row.pair_id, row.part), []).append(text)
+    assert found == {(1, "prompt"): [None] * 3, (1, "chosen"): ["yes"], (1, "rejected"): ["no"], (2, "prompt"): [None] * 2,
+                     (3, "chosen"): ["a"], (3, "rejected"): [""], (4, "prompt"): [None]}
+    assert preferences.format_preferences(preferences.answered_turns(pairs.limit(0))).isEmpty()
