@@ -221,8 +221,10 @@ def one_per_group(documents: DataFrame, key: str = "doc_id", text: str = "text",
     keyed = documents.select(F.col(key).alias("_key"), row).join(chosen.filter("_least = _most"), "_key", "left_semi")
     # Rows without a key, and those whose key stands for several groups, are told apart by their texts.
     shared = chosen.filter("_least <> _most").select("_key")
-    others = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), row)
-    others = others.filter("_key is null").union(others.join(shared, "_key", "left_semi"))
+    rows = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"), row)
+    others = rows.filter("_key is null")
+    if not shared.isEmpty():
+        others = others.union(rows.join(shared, "_key", "left_semi"))
     prints = groups.filter("component_id <=> key").select(F.col("key").alias("_group_key"), "fingerprint", "component").distinct()
     told = others.select("_key", fingerprint_column(F.col("_text"), shingle_words).alias("fingerprint"), "_row").join(
         prints, "fingerprint").filter("_key <=> _group_key")
