@@ -92,17 +92,53 @@ def test_dense_groups_that_are_linked_become_one(spark):
     assert {(r.n_links, r.component_id) for r in out} == {(39, 0)}
 
 
+def _linked(vectors: np.ndarray) -> np.ndarray:
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return (unit @ unit.T >= 0.9) & ~np.eye(len(unit), dtype=bool)
+
+
 def test_pairs_are_found_beside_a_large_group(spark, monkeypatch):
-    """A search that sees few neighbours misses pairs; the large group's many links must not outweigh them."""
-    for name, value in {"ORDERS": 1, "BLOCK": 8, "MAX_ROUNDS": 1, "CELL": 64, "AUDITED": 50}.items():
-        monkeypatch.setattr(embeddings, name, value, raising=False)
+    """A single round sees few neighbours and misses pairs; the audit asks for more rounds."""
+    for name, value in {"ORDERS": 1, "BLOCK": 16, "RECALL": 1.0}.items():
+        monkeypatch.setattr(embeddings, name, value)
     rng = np.random.default_rng(7)
-    pairs = np.repeat(rng.standard_normal((300, 32)), 2, axis=0) + 0.15 * rng.standard_normal((600, 32))
+    pairs = np.repeat(rng.standard_normal((300, 32)), 2, axis=0) + 0.1 * rng.standard_normal((600, 32))
     vectors = np.concatenate([pairs, rng.standard_normal(32) + 0.01 * rng.standard_normal((300, 32))])
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     out = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(spark.createDataFrame(
         list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")).collect()}
-    assert [out[i] for i in range(900)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+    assert [out[i] for i in range(900)] == _linked(vectors).sum(1).tolist()
+
+
+def test_links_come_from_the_neighbour_search(spark, monkeypatch):
+    """Without sort orders nothing else compares the vectors, and the audit says so."""
+    monkeypatch.setattr(embeddings, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(embeddings, "_first_lists", lambda balls, reach, seed: balls.sparkSession.createDataFrame([], embeddings._LINKS))
+    vectors = np.repeat(np.random.default_rng(1).standard_normal((30, 16)), 2, axis=0)
+    vectors[1::2, 0] += 1.2
+    with pytest.warns(UserWarning, match="0% of the planted pairs"):
+        out = embeddings.near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")).collect()
+    assert sum(r.n_links for r in out) < _linked(vectors).sum()
+
+
+def test_neighbours_of_neighbours_fill_full_lists(spark):
+    """Vectors along an arc that each know only the next one, though all within the angle are linked."""
+    turns = np.arange(40) * 0.05
+    balls = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))], 2, 0.0) for i, t in enumerate(turns)],
+                                  "id long, vector array<float>, width int, radius double")
+    known = spark.createDataFrame([(i, j, 0.05, 0.05) for i in range(40) for j in (i - 1, i + 1) if 0 <= j < 40], embeddings._LINKS)
+    reach = float(np.arccos(0.9))
+    for turn in range(4):
+        known = spark.createDataFrame(embeddings._lists(known.union(embeddings._descend(known, balls, reach, turn)), reach).collect(), embeddings._LINKS)
+    assert {(r.a, r.b) for r in known.collect() if r.gap <= reach} == {
+        (i, j) for i in range(40) for j in range(40) if i != j and abs(i - j) * 0.05 <= reach}
+
+
+def test_no_vectors_and_repeated_keys(spark):
+    schema = "vec_id long, embedding array<float>"
+    assert embeddings.near_duplicate_vectors(spark.createDataFrame([], schema)).isEmpty()
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (2, [0.0, 2.0]), (None, [1.0, 0.0])]
+    out = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in out) == [(0, 0, 0), (1, 0, 1), (1, 2, 1), (2, 2, 1), (2, 2, 1)]
 
 
 def test_preference_pairs(spark):
