@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -66,6 +67,53 @@ def test_components(spark, edges, want):
     assert {r.node: r.component for r in out} == want and len(out) == len(want)
 
 
+def _texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(out, key=lambda r: r.page_id)]
+
+
+def _words(seed: int) -> str:
+    return " ".join(f"w{n}" for n in np.random.default_rng(seed).integers(0, 5000, 30))
+
+
+def test_boxes_in_articles_belong_to_the_template(spark):
+    """Made-up pages: a box with a neutral name on 20 of 50 pages, a line on all, and a sentence that some authors use."""
+    box, line, saying = "<div class='x7'><p>Join our club today</p></div>", "<p>Thank you for reading us</p>", "<p>All is well that ends well</p>"
+    pages = [f"<article><h1>{_words(-i % 997)}</h1><p>{_words(i)}</p>{box if i % 5 < 2 else ''}{saying if i % 3 == 0 else ''}"
+             f"{'<p>More words</p>' * (i % 4)}{line}</article>" for i in range(50)]
+    for i, text in enumerate(_texts(spark, pages)):
+        assert text.split("\n\n") == [_words(-i % 997), _words(i), *["All is well that ends well"] * (i % 3 == 0), *["More words"] * (i % 4)]
+
+
+def test_copied_articles_are_no_template(spark):
+    """Made-up pages: one article with an element of its own on 30 pages with different menus, beside 20 other articles."""
+    copied = f"<article><h1>Title</h1><blockquote>{_words(1)}</blockquote><p>{_words(2)}</p></article>"
+    pages = [f"<nav>{_words(100 + i)}</nav>{copied}" for i in range(30)] + [f"<article><h1>{_words(i)}</h1><p>{_words(50 + i)}</p></article>" for i in range(20)]
+    assert _texts(spark, pages)[:30] == [f"Title\n\n{_words(1)}\n\n{_words(2)}"] * 30
+
+
+def test_parts_of_a_line():
+    assert main_text.main_text("<p>One <picture><source srcset=x><img src=y></picture>line <span class='advert'>Buy <span>now</span></span>here</p>") == "One line here"
+    assert main_text.main_text("<p>One <span class='ad'>never closed</p><p>Two</p>") == "One\n\nTwo"
+
+
+@pytest.mark.parametrize("element", ["<div>x", "<div class=c{0}>x", "<div>x</b1></section>"])
+def test_deeply_nested_pages_take_little_memory(element):
+    page = "<article>" + "".join(element.format(i) for i in range(1_000_000 // len(element)))
+    tracemalloc.start()
+    assert main_text.main_text(page).count("x") == page.count(">x")
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_no_pages_and_repeated_pages(spark):
+    schema = "page_id long, url string, html string"
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).isEmpty()
+    out = main_text.extract_main_text(spark.createDataFrame([(1, None, "<p>a</p>")] * 2 + [(None, "http://a.example", None)], schema)).collect()
+    assert sorted((r.page_id or 0, r.text, r.n_chars) for r in out) == [(0, "", 0), (1, "a", 1), (1, "a", 1)]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((400, 16))
