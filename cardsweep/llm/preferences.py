@@ -30,7 +30,9 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     Two turns are equal if role and text are, null equals null, and a turn
     number that repeats within a side must hold the same rows on both.  A null
     turn number comes before all others; null roles and texts are rendered
-    empty.  Two equal conversations give a prompt and no completions.
+    empty.  Two equal conversations give a prompt and no completions.  Texts
+    stand as they are, even where they hold the marker strings: encode the
+    markers as special tokens only outside the words of a turn.
     """
     placed = turns.select("pair_id", "side", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), "role", "text")
     sign = F.when(F.col("side") == "chosen", 1).otherwise(-1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +17,10 @@ from cardsweep.session import checkpoint_root
 
 #: Rows handed to Python at once.  A row holds a whole text, and several workers share an executor's memory.
 BATCH_ROWS = 1000
+#: Paths of the tables that ``stored`` wrote in this process, by folder name.  Nothing else is ever deleted.
+_written: dict[str, str] = {}
+#: Folder names of the tables to delete at the end of the present ``scratch_tables`` block.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 
 
 def prepare_workers() -> None:
@@ -35,27 +41,46 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     This cuts the lineage with files that survive a lost executor, and gives
     Spark the table's true size, so it broadcasts the table only when it is small.
+    With ``keep`` it outlives the ``scratch_tables`` block it is written in.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
+    folder = path.rsplit("/", 1)[-1]
+    _written[folder] = path
+    if not keep and _scratch.get() is not None:
+        _scratch.get().append(folder)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _delete(spark: SparkSession, folder: str) -> None:
+    written = _written.pop(folder, None)
+    if written is not None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def discard(table: DataFrame) -> None:
-    """Delete a table that ``stored`` returned, once nothing will read it again."""
-    spark = table.sparkSession
-    root = checkpoint_root(spark).rstrip("/")
-    folders = {f.rsplit("/", 1)[0] for f in table.inputFiles()}
-    for folder in folders:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        if path.getParent().getName() == root.rsplit("/", 1)[-1]:
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    """Delete a table that ``stored`` returned, once nothing will read it again; other tables stay."""
+    for folder in {file.rsplit("/", 2)[-2] for file in table.inputFiles()}:
+        _delete(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables stored inside the block at its end, also when it fails, but for those stored with ``keep``."""
+    outer = _scratch.set([])
+    try:
+        yield
+    finally:
+        for folder in _scratch.get():
+            _delete(spark, folder)
+        _scratch.reset(outer)
 
 
 def key_runs(batches: Iterator[pd.DataFrame], keys: list[str], most: int | None = None) -> Iterator[pd.DataFrame]:

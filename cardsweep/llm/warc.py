@@ -57,18 +57,27 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head.encode("utf-8", "surrogatepass") + END + block
 
 
-def page_records(number: int, key: object, url: str | None, payload: bytes, digest: str, original: object,
-                 segment_bytes: int, run: uuid.UUID) -> Iterator[bytes]:
-    """The page's records: one revisit, or a response and its continuations."""
+def record_id(run: uuid.UUID, name: object, part: int = 1) -> str:
+    """Identifier of a part of the page that has this name in this run."""
+    return f"<urn:uuid:{uuid.uuid5(run, f'{name}/{part}')}>"
+
+
+def _uri(url: str | None) -> str | None:
+    return None if url is None else "".join(url.split())
+
+
+def page_records(name: object, key: object, url: str | None, payload: bytes, digest: str, original: dict[str, object] | None,
+                 segment_bytes: int, run: uuid.UUID, date: str) -> Iterator[bytes]:
+    """The page's records: a response and its continuations, or a revisit with the fields ``original`` that lead to its response."""
     def identifier(part: int) -> str:
-        return f"<urn:uuid:{uuid.uuid5(run, f'{number}/{part}')}>"
+        return record_id(run, name, part)
 
-    common = {"WARC-Date": datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")}
-    about = {"WARC-Target-URI": None if url is None else "".join(url.split()), "Page-Key": key, "Payload-Length": len(payload),
+    common = {"WARC-Date": date}
+    about = {"WARC-Target-URI": _uri(url), "Page-Key": key, "Payload-Length": len(payload),
              "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
              "Content-Type": "application/http; msgtype=response"}
     if original is not None:
-        yield _record({"WARC-Type": "revisit", "WARC-Record-ID": identifier(1), **common, **about, "Refers-To-Page-Key": original,
+        yield _record({"WARC-Type": "revisit", "WARC-Record-ID": identifier(1), **common, **about, **original,
                        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, HTTP_HEAD)
         return
     block = HTTP_HEAD + chunked(payload)
@@ -89,24 +98,35 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     Of rows with equal payloads of at least 1000 bytes, the one with the
     largest key is stored and the others revisit it; rows that repeat that key
-    are all stored.  A null html is an empty payload.
+    are all stored.  A revisit names address and date of the stored page, and
+    its record if there is just one.  A null html is an empty payload.
     """
     prepare_workers()
-    run = uuid.uuid4()
+    run, date = uuid.uuid4(), datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    digests = pages.select(F.col(key).alias("key"), F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
-    repeated = stored(digests.filter(F.col("size") >= REVISIT_BYTES).groupBy(F.col("sha1").alias("_sha1"))
-                      .agg(F.max("key").alias("original"), F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "repeated-pages")
+    digests = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.sha1(payload).alias("sha1"), F.length(payload).alias("size"))
+    repeated = stored(digests.filter(F.col("size") >= REVISIT_BYTES)
+                      .groupBy("sha1", "key").agg(F.count(F.lit(1)).alias("copies"), F.max("url").alias("url"))
+                      .groupBy(F.col("sha1").alias("_sha1"))
+                      .agg(F.max(F.struct("key", "copies", "url")).alias("first"), F.sum("copies").alias("rows"))
+                      .filter("rows > 1").select("_sha1", F.col("first.key").alias("original"), (F.col("first.copies") == 1).alias("single"),
+                                                 F.col("first.url").alias("original_url")), "repeated-pages")
+    revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("key"))
     rows = (pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
             .join(repeated, F.col("sha1") == F.col("_sha1"), "left")
-            .select(F.monotonically_increasing_id().alias("number"), F.col("key").cast("string").alias("key"), "url", "payload", "sha1",
-                    F.when(~F.col("original").eqNullSafe(F.col("key")), F.col("original")).cast("string").alias("original")))
+            # A page that others refer to is named by its digest, so that they know its record without seeing it.
+            .select(F.when(~revisit & F.col("single"), F.col("sha1")).otherwise(F.monotonically_increasing_id().cast("string")).alias("name"),
+                    F.col("key").cast("string").alias("key"), "url", "payload", "sha1",
+                    F.when(revisit, F.col("original")).cast("string").alias("original"), "original_url", "single"))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             held, size = [], 0
             for row in batch.itertuples(index=False):
-                for record in page_records(row.number, row.key, row.url, row.payload, row.sha1, row.original, segment_bytes, run):
+                original = None if row.original is None else {
+                    "WARC-Refers-To": record_id(run, row.sha1) if row.single else None, "WARC-Refers-To-Date": date,
+                    "WARC-Refers-To-Target-URI": _uri(row.original_url), "Refers-To-Page-Key": row.original}
+                for record in page_records(row.name, row.key, row.url, row.payload, row.sha1, original, segment_bytes, run, date):
                     held.append(record)
                     size += len(record)
                 if size > 1 << 23:
@@ -127,14 +147,15 @@ def parse_records(compressed: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     data, at = gzip.GzipFile(fileobj=io.BytesIO(compressed)).read(), 0
     while at < len(data):
         head = data.index(END, at)
-        fields = dict(line.split(": ", 1) for line in data[at:head].decode("utf-8", "surrogatepass").split("\r\n")[1:])
-        fields = {k.lower(): v for k, v in fields.items()}
+        lines = (line.partition(":") for line in data[at:head].decode("utf-8", "surrogatepass").split("\r\n")[1:])
+        fields = {name.lower(): value.removeprefix(" ") for name, _, value in lines}
         start = head + len(END)
         end = start + int(fields["content-length"])
         yield fields, data[start:end]
         at = end + len(END)
 
 
+PAGE_TYPES = ("response", "revisit")
 _FIELDS = {"key": "page-key", "url": "warc-target-uri", "record_type": "warc-type", "digest": "warc-payload-digest",
            "length": "payload-length", "refers_to": "refers-to-page-key"}
 _SEGMENT = {"origin": "warc-segment-origin-id", "segment": "warc-segment-number", "total": "warc-segment-total-length"}
@@ -143,6 +164,8 @@ _SEGMENT = {"origin": "warc-segment-origin-id", "segment": "warc-segment-number"
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per page: key, url, record_type, digest (as labelled), length, refers_to, payload and complete.
 
+    Records that hold no page, such as requests, are skipped.  Key and
+    refers_to are null in archives that other programs wrote.
     ``payload`` is null for revisits, and for records whose segments are
     missing or do not add up to their total length; these have complete false.
     """
@@ -154,7 +177,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = [[*(f.get(n) for n in _FIELDS.values()), None if f["warc-type"] == "revisit" else http_payload(block)]
-                        for f, block in parse_records(content) if "warc-segment-number" not in f]
+                        for f, block in parse_records(content) if f["warc-type"] in PAGE_TYPES and "warc-segment-number" not in f]
                 yield pd.DataFrame(rows, columns=[*_FIELDS, "payload"])
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,9 +199,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     block = F.aggregate("blocks", F.lit(b""), lambda a, b: F.concat(a, b))
     reassembled = joined.select(*_FIELDS, "total", block.alias("block")).select(
         *_FIELDS, unframed(F.when(F.length("block") == F.col("total"), F.col("block"))).alias("payload"))
-    records = files.mapInPandas(whole, f"{named}, payload binary").union(reassembled)
+    records = files.mapInPandas(whole, f"{named}, payload binary").union(
+        reassembled.filter(F.col("record_type").isNull() | F.col("record_type").isin(*PAGE_TYPES)))
     return records.withColumns({"complete": F.col("payload").isNotNull() | (F.col("record_type") == "revisit"),
-                                "length": F.col("length").cast("long")})
+                                 "length": F.coalesce(F.col("length").cast("long"), F.length("payload").cast("long"))})
 
 
 def hex_digest(label: str | None) -> str | None:

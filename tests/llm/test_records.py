@@ -205,12 +205,40 @@ def test_records_compressed_one_by_one(spark, out_dir):
     page = {"key": "1", "url": "http://a.example/", "payload": b"<p>x</p>", "digest": "00" * 20}
     run = uuid.uuid4()
     records = [record for number in range(3) for record in warc.page_records(
-        number, page["key"], page["url"], page["payload"], page["digest"], None, 1 << 16, run)]
+        number, page["key"], page["url"], page["payload"], page["digest"], None, 1 << 16, run, "2024-01-01T00:00:00Z")]
     members = b"".join(gzip.compress(record + warc.END) for record in records)
     assert len(list(warc.parse_records(members))) == 3
     assert list(warc.parse_records(members)) == list(warc.parse_records(gzip.compress(b"".join(r + warc.END for r in records))))
 
 
+def test_revisits_lead_to_the_stored_page(spark, out_dir):
+    """Made-up pages: a revisit names record, date and address of its response; two stored rows with one key have no single record."""
+    twin, other = "same words " * 200, "more words " * 200
+    rows = [(1, "http://a/1", twin), (2, "http://a/2", twin), (3, "u", other), (4, "http://a/4", other), (4, "http://a/4", other)]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{out_dir}/w")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{out_dir}/w").collect()
+    records = [fields for file in files for fields, _ in warc.parse_records(bytes(file.content))]
+    stored = {f["warc-record-id"]: f for f in records if f["warc-type"] == "response"}
+    first, second = sorted((f for f in records if f["warc-type"] == "revisit"), key=lambda f: f["page-key"])
+    assert len({f["warc-record-id"] for f in records}) == 5 and stored[first["warc-refers-to"]]["page-key"] == "2"
+    assert first["warc-refers-to-target-uri"] == "http://a/2" and "warc-refers-to" not in second
+    assert second["warc-refers-to-target-uri"] == "http://a/4" and second["warc-refers-to-date"] == second["warc-date"]
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    """A made-up archive with a request record, no space after the colon, and no fields of this library's own."""
+    head = b"WARC/1.0\r\nWARC-Type:%b\r\nWARC-Record-ID:<urn:uuid:%b>\r\nWARC-Target-URI:http://a.example/\r\nContent-Length:%d\r\n\r\n"
+    blocks = [(b"warcinfo", b"software: x\r\n"), (b"request", b"GET / HTTP/1.1\r\n\r\n"), (b"response", b"HTTP/1.1 200 OK\r\n\r\n<p>x</p>")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(head % (kind, kind, len(block)) + block + warc.END) for kind, block in blocks))
+    row, = warc.read_archive(spark, str(tmp_path)).collect()
+    assert (row.key, row.url, row.record_type, bytes(row.payload), row.length) == (None, "http://a.example/", "response", b"<p>x</p>", 8)
+
+
+def test_archive_of_no_pages(spark, out_dir):
+    warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{out_dir}/w")
+    assert warc.read_archive(spark, f"{out_dir}/w").isEmpty()
+
+
 def test_judged_answers(spark):
     """Made-up pairs: two answers, equal answers, no turns before them, and null answers."""
     rows = [(1, [("user", "Hi"), ("assistant", None), ("user", "?")], "yes", "no"), (2, [("user", "Hi")], "same", "same"),
