@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsweep.llm import byte_bpe, languages, mixing, simhash
-from cardsweep.llm.storage import stored
+from cardsweep.llm.storage import discard, scratch_tables, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +33,15 @@ STAGES = [("language", keep_known_languages), ("near_duplicates", drop_near_dupl
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written and read by the next."""
+    """Apply all stages to the documents; each stage's result is written and read by the next.
+
+    Only the last result stays: a stage's own tables are deleted after it, and
+    its result once the next stage's is written.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with scratch_tables(spark):
+            result = stored(stage(spark, docs, sf_dir), name, keep=True)
+        discard(docs)
+        docs = result
     return docs
