@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsweep.llm.storage import prepare_workers
+from cardsweep.llm.storage import one_by_one, prepare_workers
 
 #: Contractions, words, numbers and other signs with one leading space; then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -215,7 +215,7 @@ def round_trip(documents: DataFrame, rank_file: str, pattern: str = SPLIT_PATTER
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * keep_ids)
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         replay = _replay(ranks.value, pattern)
-        for texts in batches:
+        for texts in one_by_one(batches):
             yield pd.DataFrame([(len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                                  hashlib.sha256(replay.decode(ids)).hexdigest(), ids)[:len(names)]
                                 for ids in replay.encode(texts)], columns=names)

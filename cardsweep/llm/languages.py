@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsweep.llm.storage import prepare_workers
+from cardsweep.llm.storage import one_by_one, prepare_workers
 
 UNKNOWN = "und"
 DIMENSIONS, NGRAM = 1024, 3
@@ -75,7 +75,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in one_by_one(batches):
             for language, words in zip(batch["_lang"], batch["_text"]):
                 vector = text_vector(words)
                 if vector is not None:
@@ -102,7 +102,7 @@ def language_column(text: Column, profiles: dict[str, list[float]]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in one_by_one(batches):
             found = []
             for value in texts:
                 vector = text_vector(value) if names else None

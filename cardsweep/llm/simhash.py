@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsweep.llm.components import connected_components
-from cardsweep.llm.storage import prepare_workers, stored
+from cardsweep.llm.storage import one_by_one, prepare_workers, stored
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 4, 4, 42
 #: Children of a node of the index, and pairs of nodes compared at once.
@@ -54,7 +54,7 @@ def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Colu
     prepare_workers()
     @F.pandas_udf("long")
     def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in one_by_one(batches):
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
     return prints(text)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsweep.session import checkpoint_root
@@ -36,6 +37,17 @@ def prepare_workers() -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
+def one_by_one(batches: Iterator) -> Iterator:
+    """The batches of a task; memory of those that are done goes back to the system.
+
+    Otherwise a Python worker keeps it, also while it works for later stages.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared checkpoint folder that no other run uses."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
