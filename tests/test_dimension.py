@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import shutil
 
 import pytest
@@ -115,6 +116,17 @@ def test_stream_equals_sequential_and_survives_restart(spark, out_dir):
     assert sorted(map(tuple, again.collect()), key=repr) == expected
 
 
+def test_a_file_broadcasts_headers_but_no_dimension(spark, out_dir):
+    root = os.path.join(out_dir, "imports")
+    os.makedirs(root)
+    _import_folder(spark, root, FILES)
+    dim = ClientProgramSync(spark, root, os.path.join(out_dir, "state")).run()
+    assert sorted(map(tuple, dim.collect()), key=repr) == _sequential(spark, root)
+    plan = dim._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    keys = set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
+    assert keys == {"header_id"} and plan.count("SortMergeJoin") == 2
+
+
 def test_stream_reads_a_table_folder(spark, sf0001, out_dir):
     root = os.path.join(out_dir, "tables")
     for table in ("import_headers", "program_clients", "profile_records"):
